@@ -1,0 +1,282 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return.
+
+The tests run these statements over the same Parquet tables, registered as
+views under their table names, and compare the rows with the Spark jobs.
+Each constant is named for what it computes; the shared building blocks
+(service city per point, analysis table) are common table expressions.
+"""
+
+from __future__ import annotations
+
+KEPT_LIST_SQL = ("'atm', 'bank', 'college', 'ferry_terminal', 'library', 'police', 'pub', "
+                 "'school', 'theatre', 'dentist', 'fast_food', 'parking', 'pharmacy'")
+
+# City named by each reply: first place's `city` when the body is JSON and
+# that value is a string; NULL otherwise.
+REPLY_CITY_SQL = """
+CASE WHEN http_status = 200 AND json_valid(body) THEN
+  CASE WHEN json_type(CAST(body AS JSON), '$.results[0].city') = 'VARCHAR'
+       THEN json_extract_string(CAST(body AS JSON), '$.results[0].city') END END
+"""
+
+# Common blocks: latest successful reply per point, kept rows, analysis table.
+ANALYSIS_CTES_SQL = f"""
+WITH reply AS (
+  SELECT lat, lon, requested_at, request_id, {REPLY_CITY_SQL} AS city
+  FROM geocode_responses WHERE http_status = 200 AND body IS NOT NULL
+), latest AS (
+  SELECT lat, lon, coalesce(city, 'unknown') AS city FROM reply
+  QUALIFY row_number() OVER (PARTITION BY lat, lon
+                             ORDER BY requested_at DESC, request_id DESC) = 1
+), kept AS (
+  SELECT lat, lon, amenity FROM amenity_points
+  WHERE amenity IN ({KEPT_LIST_SQL}) AND lat IS NOT NULL AND lon IS NOT NULL
+), geocoded AS (
+  SELECT k.lat, k.lon, k.amenity, l.city
+  FROM kept k JOIN latest l ON k.lat = l.lat AND k.lon = l.lon
+  WHERE l.city <> 'unknown'
+), rarity AS (
+  SELECT amenity, count(*) AS rarity FROM amenity_points GROUP BY amenity
+), popularity AS (
+  SELECT city, count(*) AS popularity FROM geocoded GROUP BY city
+), analysis AS (
+  SELECT g.lat, g.lon, g.city, r.rarity, g.amenity, p.popularity
+  FROM geocoded g JOIN rarity r ON g.amenity = r.amenity
+  JOIN popularity p ON g.city = p.city
+)
+"""
+
+ANALYSIS_TABLE_SQL = ANALYSIS_CTES_SQL + "SELECT * FROM analysis"
+
+ANALYSIS_TABLE_FANOUT_SQL = ANALYSIS_CTES_SQL + """
+, grp AS (
+  SELECT lat, lon, amenity, city, count(*) AS k FROM geocoded GROUP BY ALL
+), pop3 AS (SELECT city, sum(k * k * k) AS popularity FROM grp GROUP BY city)
+SELECT g.lat, g.lon, g.city, r.rarity, g.amenity, p.popularity
+FROM grp g JOIN rarity r ON g.amenity = r.amenity JOIN pop3 p ON g.city = p.city,
+     range(g.k * g.k * g.k)
+"""
+
+REPLY_CITIES_SQL = f"""
+SELECT request_id, lat, lon, requested_at, http_status,
+       coalesce({REPLY_CITY_SQL}, 'unknown') AS city
+FROM geocode_responses
+"""
+
+LATEST_CITY_PER_POINT_SQL = f"""
+WITH pts AS (SELECT DISTINCT lat, lon FROM geocode_responses),
+ok AS (
+  SELECT lat, lon, request_id, requested_at, coalesce({REPLY_CITY_SQL}, 'unknown') AS city
+  FROM geocode_responses WHERE http_status = 200 AND body IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY lat, lon
+                             ORDER BY requested_at DESC, request_id DESC) = 1
+)
+SELECT p.lat, p.lon, coalesce(o.city, 'unknown') AS city, o.request_id, o.requested_at
+FROM pts p LEFT JOIN ok o ON p.lat = o.lat AND p.lon = o.lon
+"""
+
+REPLY_OUTCOME_SUMMARY_SQL = """
+SELECT http_status,
+  CASE WHEN body IS NULL THEN 'no_body'
+       WHEN NOT json_valid(body) THEN 'not_json'
+       WHEN coalesce(json_type(CAST(body AS JSON), '$.results'), '') <> 'ARRAY'
+            OR json_array_length(CAST(body AS JSON), '$.results') = 0 THEN 'no_results'
+       WHEN coalesce(json_type(CAST(body AS JSON), '$.results[0].city'), '') <> 'VARCHAR'
+            THEN 'no_city'
+       ELSE 'city' END AS outcome,
+  count(*) AS rows, count(DISTINCT (lat, lon)) AS points
+FROM geocode_responses GROUP BY ALL
+"""
+
+GEOCODE_WORK_LIST_SQL = f"""
+WITH todo AS (
+  SELECT DISTINCT lat, lon FROM amenity_points
+  WHERE amenity IN ({KEPT_LIST_SQL}) AND lat IS NOT NULL AND lon IS NOT NULL
+), done AS (
+  SELECT DISTINCT lat, lon FROM geocode_responses
+  WHERE http_status = 200 AND json_valid(body)
+)
+SELECT t.lat, t.lon,
+  'https://geocoder.invalid/v1/geocode/reverse?lat=' || CAST(t.lat AS VARCHAR)
+  || '&lon=' || CAST(t.lon AS VARCHAR) || '&format=json' AS url
+FROM todo t ANTI JOIN done d ON t.lat = d.lat AND t.lon = d.lon
+"""
+
+COUNT_BANK_SQL = "SELECT 'bank' AS amenity, count(*) AS count FROM amenity_points WHERE amenity = 'bank'"
+
+GEOCODE_BANK_SQL = ANALYSIS_CTES_SQL + """
+, bank AS (SELECT lat, lon, amenity FROM kept WHERE amenity = 'bank'),
+copies AS (SELECT lat, lon, count(*) AS k FROM bank GROUP BY lat, lon)
+SELECT b.lat, b.lon, b.amenity, l.city
+FROM bank b JOIN latest l ON b.lat = l.lat AND b.lon = l.lon
+JOIN copies c ON b.lat = c.lat AND b.lon = c.lon, range(c.k)
+WHERE l.city <> 'unknown'
+"""
+
+GEOCODED_ROWS_SQL = ANALYSIS_CTES_SQL + "SELECT lat, lon, amenity, city FROM geocoded"
+
+AMENITY_COVERAGE_SQL = ANALYSIS_CTES_SQL + f"""
+, names AS (SELECT unnest([{KEPT_LIST_SQL}]) AS amenity),
+rows_ AS (
+  SELECT a.amenity, a.lat, a.lon, l.city FROM amenity_points a
+  LEFT JOIN latest l ON a.lat = l.lat AND a.lon = l.lon
+  WHERE a.amenity IN ({KEPT_LIST_SQL})
+)
+SELECT n.amenity,
+  count(r.amenity) AS pois,
+  count(*) FILTER (WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL
+                   AND coalesce(r.city, 'unknown') <> 'unknown') AS geocoded,
+  count(*) FILTER (WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL
+                   AND coalesce(r.city, 'unknown') = 'unknown') AS unknown,
+  count(DISTINCT r.city) FILTER (WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL
+                   AND coalesce(r.city, 'unknown') <> 'unknown') AS cities
+FROM names n LEFT JOIN rows_ r ON n.amenity = r.amenity GROUP BY n.amenity
+"""
+
+AMENITY_REPORT_SQL = """
+SELECT amenity, count(*) AS rarity FROM amenity_points GROUP BY amenity
+ORDER BY rarity DESC, amenity ASC NULLS LAST
+"""
+
+CITY_REPORT_SQL = ANALYSIS_CTES_SQL + """
+SELECT city, count(*) AS popularity FROM analysis GROUP BY city
+ORDER BY popularity DESC, city
+"""
+
+MERGED_CITY_REPORT_SQL = ANALYSIS_CTES_SQL + """
+SELECT CASE WHEN city IN ('Township of Langley', 'City of Langley') THEN 'Langley'
+            WHEN city IN ('District of North Vancouver', 'North Vancouver') THEN 'North Vancouver'
+            ELSE city END AS series,
+       count(*) AS popularity
+FROM analysis GROUP BY ALL ORDER BY popularity DESC, series
+"""
+
+CITY_AMENITY_MATRIX_SQL = ANALYSIS_CTES_SQL + """
+SELECT city, amenity, count(*) AS n,
+       count(*) / sum(count(*)) OVER (PARTITION BY city) AS share
+FROM analysis GROUP BY city, amenity
+"""
+
+CITY_EXTENTS_SQL = ANALYSIS_CTES_SQL + """
+SELECT city, count(*) AS n, min(lat) AS min_lat, max(lat) AS max_lat,
+       min(lon) AS min_lon, max(lon) AS max_lon, avg(lat) AS mean_lat, avg(lon) AS mean_lon
+FROM analysis GROUP BY city
+"""
+
+CITY_SCATTER_SERIES_SQL = ANALYSIS_CTES_SQL + """
+, spelling(city, series, series_index) AS (VALUES
+  ('Vancouver', 'Vancouver', 0), ('Surrey', 'Surrey', 1), ('Burnaby', 'Burnaby', 2),
+  ('Abbotsford', 'Abbotsford', 3), ('Richmond', 'Richmond', 4), ('Delta', 'Delta', 5),
+  ('Coquitlam', 'Coquitlam', 6), ('Township of Langley', 'Langley', 7),
+  ('City of Langley', 'Langley', 7), ('New Westminster', 'New Westminster', 8),
+  ('West Vancouver', 'West Vancouver', 9),
+  ('District of North Vancouver', 'North Vancouver', 10),
+  ('North Vancouver', 'North Vancouver', 10), ('Port Coquitlam', 'Port Coquitlam', 11),
+  ('Port Moody', 'Port Moody', 12), ('Maple Ridge', 'Maple Ridge', 13),
+  ('Mission', 'Mission', 14), ('Electoral Area A', 'Electoral Area A', 15),
+  ('White Rock', 'White Rock', 16))
+SELECT s.series, CAST(s.series_index AS INTEGER) AS series_index, a.lat, a.lon
+FROM analysis a JOIN spelling s ON a.city = s.city WHERE a.popularity > 20
+"""
+
+AMENITY_SCATTER_SERIES_SQL = ANALYSIS_CTES_SQL + f"""
+SELECT amenity AS series,
+       CAST(list_position([{KEPT_LIST_SQL}], amenity) - 1 AS INTEGER) AS series_index, lat, lon
+FROM analysis
+"""
+
+
+def _pixel_sql(zoom: int, cell: int, axis: str) -> str:
+    s = 256 * 2 ** zoom
+    if axis == "x":
+        px = f"{s}.0 * (lon + 180.0) / 360.0"
+    else:
+        px = (f"{s}.0 * (1.0 - asinh(tan(radians(least(greatest(lat, -85.0511), 85.0511))))"
+              f" / pi()) / 2.0")
+    last = -(-s // cell) - 1
+    return f"CAST(least(floor(greatest({px}, 0.0) / {cell}.0), {last}) AS BIGINT)"
+
+
+MARKER_LAYER_SQL = ANALYSIS_CTES_SQL + f"""
+SELECT amenity, 11 AS zoom, {_pixel_sql(11, 256, 'x')} AS tile_x,
+       {_pixel_sql(11, 256, 'y')} AS tile_y, lat, lon
+FROM geocoded
+"""
+
+HEAT_LAYER_SQL = ANALYSIS_CTES_SQL + f"""
+SELECT amenity, 11 AS zoom, {_pixel_sql(11, 16, 'x')} AS cell_x,
+       {_pixel_sql(11, 16, 'y')} AS cell_y, count(*) AS weight
+FROM geocoded GROUP BY ALL
+"""
+
+HEAT_TILE_PYRAMID_SQL = ANALYSIS_CTES_SQL + " UNION ALL ".join(
+    f"""SELECT {z} AS zoom, {_pixel_sql(z, 16, 'x')} AS cell_x,
+       {_pixel_sql(z, 16, 'y')} AS cell_y, count(*) AS weight FROM geocoded GROUP BY ALL
+""" for z in range(8, 15))
+
+DEDUPED_POINTS_SQL = """
+SELECT lat, lon, timestamp, amenity, name, map_from_entries(t) AS tags, count(*) AS copies
+FROM (SELECT *, list_sort(map_entries(tags)) AS t FROM amenity_points)
+GROUP BY lat, lon, timestamp, amenity, name, t
+"""
+
+DUPLICATE_LOCATIONS_SQL = """
+WITH d AS (
+  SELECT lat, lon, timestamp, amenity, name, list_sort(map_entries(tags)) AS t, count(*) AS c
+  FROM amenity_points WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY ALL
+)
+SELECT lat, lon, amenity, sum(c) AS rows, count(DISTINCT name) AS distinct_names,
+       sum(c) - count(*) AS exact_copies
+FROM d GROUP BY lat, lon, amenity HAVING sum(c) >= 2
+"""
+
+AMENITY_SPELLING_AUDIT_SQL = f"""
+WITH c AS (
+  SELECT amenity, count(*) AS rows,
+         lower(regexp_replace(amenity, '^\\s+|\\s+$', '', 'g')) AS normalized
+  FROM amenity_points WHERE amenity IS NOT NULL GROUP BY amenity
+)
+SELECT amenity, rows, normalized, normalized IN ({KEPT_LIST_SQL}) AS matches_kept
+FROM c WHERE amenity = '' OR contains(amenity, ';') OR amenity <> normalized
+"""
+
+QUARANTINED_POINTS_SQL = """
+SELECT * FROM (
+  SELECT lat, lon, timestamp, amenity, name,
+    CASE WHEN lat IS NULL THEN 'missing_lat' WHEN lon IS NULL THEN 'missing_lon'
+         WHEN timestamp IS NULL THEN 'missing_timestamp'
+         WHEN amenity IS NULL THEN 'missing_amenity' WHEN tags IS NULL THEN 'missing_tags'
+         WHEN lat < -90 OR lat > 90 OR lon < -180 OR lon > 180 THEN 'bad_coordinates'
+    END AS reason
+  FROM amenity_points) WHERE reason IS NOT NULL
+"""
+
+
+def all_sql() -> dict[str, str]:
+    """Reference SQL by job name."""
+    return {
+        "enrich_points": ANALYSIS_TABLE_SQL,
+        "enrich_points_fanout": ANALYSIS_TABLE_FANOUT_SQL,
+        "parse_geocode_responses": REPLY_CITIES_SQL,
+        "latest_city_per_point": LATEST_CITY_PER_POINT_SQL,
+        "response_error_summary": REPLY_OUTCOME_SUMMARY_SQL,
+        "geocode_work_list": GEOCODE_WORK_LIST_SQL,
+        "count_amenity": COUNT_BANK_SQL,
+        "geocode_one_amenity": GEOCODE_BANK_SQL,
+        "geocode_allowlist": GEOCODED_ROWS_SQL,
+        "amenity_coverage_report": AMENITY_COVERAGE_SQL,
+        "amenity_report": AMENITY_REPORT_SQL,
+        "city_report": CITY_REPORT_SQL,
+        "merged_city_report": MERGED_CITY_REPORT_SQL,
+        "city_amenity_matrix": CITY_AMENITY_MATRIX_SQL,
+        "city_extents": CITY_EXTENTS_SQL,
+        "city_scatter_series": CITY_SCATTER_SERIES_SQL,
+        "amenity_scatter_series": AMENITY_SCATTER_SERIES_SQL,
+        "marker_layer": MARKER_LAYER_SQL,
+        "heat_layer": HEAT_LAYER_SQL,
+        "heat_tile_pyramid": HEAT_TILE_PYRAMID_SQL,
+        "dedupe_poi_records": DEDUPED_POINTS_SQL,
+        "duplicate_location_report": DUPLICATE_LOCATIONS_SQL,
+        "amenity_spelling_audit": AMENITY_SPELLING_AUDIT_SQL,
+        "validate_poi_records": QUARANTINED_POINTS_SQL,
+    }

@@ -1,0 +1,26 @@
+"""Every job that has reference SQL returns exactly the rows the SQL states."""
+
+from __future__ import annotations
+
+import pytest
+
+from geoharbor.plans import jobs, reference_sql
+from tests.compare import assert_same_rows, duckdb_rows
+
+CASES = sorted(reference_sql.all_sql())
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_job_matches_reference_sql(spark, sf001, name):
+    got = getattr(jobs, name)(spark, sf001).collect()
+    want = duckdb_rows(sf001, reference_sql.all_sql()[name])
+    assert_same_rows(got, want)
+
+
+@pytest.mark.parametrize("name", ["enrich_points", "geocode_allowlist", "dedupe_poi_records",
+                                  "response_error_summary", "amenity_coverage_report",
+                                  "latest_city_per_point"])
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    got = getattr(jobs, name)(spark, odd).collect()
+    want = duckdb_rows(odd, reference_sql.all_sql()[name])
+    assert_same_rows(got, want)
