@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES
 from geoharbor.operators import approx, enrich as enrich_ops, geocode, layers, quality, reports
+from geoharbor.operators import boundaries as boundaries_ops
 from geoharbor.session import work_dir
 from geoharbor.sources import files, tables
 
@@ -217,3 +218,64 @@ def approx_distinct_points_per_city(spark: SparkSession, folder: str) -> DataFra
 
 def approx_city_centres(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_city_centres(analysis_table(spark, folder))
+
+
+# ----------------------------------------------------- boundary polygons
+
+def reverse_geocode_points(spark: SparkSession, folder: str) -> DataFrame:
+    """City of every distinct point of the extract from the boundary polygons."""
+    return boundaries_ops.reverse_geocode_points(tables.amenity_points(spark, folder),
+                                                 tables.city_boundaries(spark, folder))
+
+
+def boundary_geocoded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept-amenity rows with their boundary city, unknowns dropped (not written)."""
+    kept = geocode.kept_points(tables.amenity_points(spark, folder))
+    return boundaries_ops.geocode_by_boundaries(kept, tables.city_boundaries(spark, folder))
+
+
+def geocode_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Label kept-amenity rows by boundary polygon; one folder per amenity."""
+    rows = boundary_geocoded_rows(spark, folder)
+    paths = files.write_geocoded_per_amenity(
+        rows, output_dir(spark, folder, "geocoded_by_boundaries"), KEPT_AMENITIES)
+    return files.read_geocoded(spark, paths)
+
+
+def boundary_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis table with boundary-polygon cities (not written)."""
+    points = tables.amenity_points(spark, folder)
+    labelled = boundary_geocoded_rows(spark, folder)
+    return enrich_ops.attach_measures(labelled, points)
+
+
+def enrich_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The analysis table from boundary polygons, written as headerless CSV."""
+    path = output_dir(spark, folder, "enriched_by_boundaries")
+    files.write_enriched(boundary_analysis_table(spark, folder), path)
+    return files.read_enriched(spark, path)
+
+
+def boundary_city_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysis rows per boundary city, most first; written as one CSV file."""
+    report = reports.rank_cities(boundary_analysis_table(spark, folder))
+    files.write_ranked_report(report, output_dir(spark, folder, "boundary_cities"))
+    return report
+
+
+def geocode_agreement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct kept points per (service city, boundary city) pair."""
+    from pyspark.sql import functions as F
+    points = tables.amenity_points(spark, folder)
+    distinct = geocode.kept_points(points).select("lat", "lon").distinct()
+    service = geocode.with_service_city(distinct, tables.geocode_responses(spark, folder))
+    both = boundaries_ops.attach_boundary_city(
+        service.withColumnRenamed("city", "service_city"),
+        tables.city_boundaries(spark, folder), out="boundary_city")
+    return (both.groupBy("service_city", "boundary_city")
+            .agg(F.count(F.lit(1)).alias("points")))
+
+
+def validate_city_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per polygon: ring length, closed ring, bounding box, overlapping polygons."""
+    return boundaries_ops.validate_boundaries(tables.city_boundaries(spark, folder))

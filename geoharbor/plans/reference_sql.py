@@ -252,6 +252,71 @@ SELECT * FROM (
 """
 
 
+# Boundary city of points: smallest city name among rings containing the
+# point (even-odd rule, edges included), 'unknown' when none does.
+BOUNDARY_CTES_SQL = """
+edges AS (
+  SELECT boundary_id, city, min_lat, max_lat, min_lon, max_lon,
+         ring_lat[i] AS y1, ring_lon[i] AS x1, ring_lat[i + 1] AS y2, ring_lon[i + 1] AS x2
+  FROM city_boundaries, range(1, len(ring_lat)) t(i)
+), cand AS (
+  SELECT p.lat, p.lon, e.* FROM pts p JOIN edges e
+  ON p.lat BETWEEN e.min_lat AND e.max_lat AND p.lon BETWEEN e.min_lon AND e.max_lon
+), per_poly AS (
+  SELECT lat, lon, boundary_id, city,
+    bool_or((x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1)
+            AND lon BETWEEN least(x1, x2) AND greatest(x1, x2)
+            AND lat BETWEEN least(y1, y2) AND greatest(y1, y2)) AS on_edge,
+    sum(CASE WHEN (y1 > lat) <> (y2 > lat)
+             AND lon < (x2 - x1) * (lat - y1) / (y2 - y1) + x1 THEN 1 ELSE 0 END) AS crossings
+  FROM cand GROUP BY lat, lon, boundary_id, city
+), inside AS (
+  SELECT lat, lon, min(city) AS city FROM per_poly
+  WHERE on_edge OR crossings % 2 = 1 GROUP BY lat, lon
+), boundary_city AS (
+  SELECT p.lat, p.lon, coalesce(i.city, 'unknown') AS city
+  FROM pts p LEFT JOIN inside i ON p.lat = i.lat AND p.lon = i.lon
+)
+"""
+
+POINT_BOUNDARY_CITY_SQL = """
+WITH pts AS (SELECT DISTINCT lat, lon FROM amenity_points
+             WHERE lat IS NOT NULL AND lon IS NOT NULL),
+""" + BOUNDARY_CTES_SQL + "SELECT * FROM boundary_city"
+
+BOUNDARY_GEOCODED_CTES_SQL = f"""
+WITH pts AS (SELECT DISTINCT lat, lon FROM amenity_points
+             WHERE amenity IN ({KEPT_LIST_SQL}) AND lat IS NOT NULL AND lon IS NOT NULL),
+""" + BOUNDARY_CTES_SQL + f"""
+, bgeo AS (
+  SELECT a.lat, a.lon, a.amenity, b.city FROM amenity_points a
+  JOIN boundary_city b ON a.lat = b.lat AND a.lon = b.lon
+  WHERE a.amenity IN ({KEPT_LIST_SQL}) AND b.city <> 'unknown'
+), brarity AS (SELECT amenity, count(*) AS rarity FROM amenity_points GROUP BY amenity),
+bpop AS (SELECT city, count(*) AS popularity FROM bgeo GROUP BY city),
+banalysis AS (
+  SELECT g.lat, g.lon, g.city, r.rarity, g.amenity, p.popularity
+  FROM bgeo g JOIN brarity r ON g.amenity = r.amenity JOIN bpop p ON g.city = p.city
+)
+"""
+
+BOUNDARY_GEOCODED_ROWS_SQL = BOUNDARY_GEOCODED_CTES_SQL + "SELECT lat, lon, amenity, city FROM bgeo"
+
+BOUNDARY_ANALYSIS_TABLE_SQL = BOUNDARY_GEOCODED_CTES_SQL + "SELECT * FROM banalysis"
+
+BOUNDARY_CITY_REPORT_SQL = BOUNDARY_GEOCODED_CTES_SQL + """
+SELECT city, count(*) AS popularity FROM banalysis GROUP BY city ORDER BY popularity DESC, city
+"""
+
+GEOCODE_AGREEMENT_SQL = ANALYSIS_CTES_SQL.rstrip() + f"""
+, pts AS (SELECT DISTINCT lat, lon FROM kept),
+""" + BOUNDARY_CTES_SQL + """
+SELECT coalesce(l.city, 'unknown') AS service_city, b.city AS boundary_city, count(*) AS points
+FROM boundary_city b LEFT JOIN latest l ON b.lat = l.lat AND b.lon = l.lon
+GROUP BY ALL
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -279,4 +344,9 @@ def all_sql() -> dict[str, str]:
         "duplicate_location_report": DUPLICATE_LOCATIONS_SQL,
         "amenity_spelling_audit": AMENITY_SPELLING_AUDIT_SQL,
         "validate_poi_records": QUARANTINED_POINTS_SQL,
+        "reverse_geocode_points": POINT_BOUNDARY_CITY_SQL,
+        "geocode_by_boundaries": BOUNDARY_GEOCODED_ROWS_SQL,
+        "enrich_by_boundaries": BOUNDARY_ANALYSIS_TABLE_SQL,
+        "boundary_city_report": BOUNDARY_CITY_REPORT_SQL,
+        "geocode_agreement_report": GEOCODE_AGREEMENT_SQL,
     }
