@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES
 from geoharbor.operators import approx, enrich as enrich_ops, geocode, layers, quality, reports
 from geoharbor.operators import boundaries as boundaries_ops
+from geoharbor.operators import knn as knn_ops
+from geoharbor.operators import photos as photos_ops
 from geoharbor.session import work_dir
 from geoharbor.sources import files, tables
 
@@ -279,3 +281,58 @@ def geocode_agreement_report(spark: SparkSession, folder: str) -> DataFrame:
 def validate_city_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Per polygon: ring length, closed ring, bounding box, overlapping polygons."""
     return boundaries_ops.validate_boundaries(tables.city_boundaries(spark, folder))
+
+
+# -------------------------------------------------------------------- photos
+
+def extract_photo_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw GPS and capture-time tags of every JPEG-named photo."""
+    return photos_ops.extract_photo_tags(tables.photos(spark, folder))
+
+
+def locate_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """When and where each JPEG-named photo was taken, with a status."""
+    return photos_ops.locate_photos(tables.photos(spark, folder))
+
+
+def located_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Photos with status 'ok' and their position (path, lat, lon)."""
+    from pyspark.sql import functions as F
+    return (locate_photos(spark, folder).where(F.col("status") == "ok")
+            .select("path", "lat", "lon"))
+
+
+def photo_cities_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
+    """City of every located photo from the boundary polygons."""
+    return boundaries_ops.attach_boundary_city(located_photos(spark, folder),
+                                               tables.city_boundaries(spark, folder))
+
+
+def photo_nearest_pois(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The k nearest distinct kept-amenity points of every located photo."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    cands = (geocode.kept_points(tables.amenity_points(spark, folder))
+             .select("lat", "lon", "amenity").distinct()
+             .withColumn("weight", F.lit(1).cast("bigint")))
+    queries = located_photos(spark, folder).select(
+        "path", F.col("lat").alias("qlat"), F.col("lon").alias("qlon"))
+    near = knn_ops.k_nearest(queries, cands, k, ["path"], ["lat", "lon", "amenity"])
+    rank = F.row_number().over(Window.partitionBy("path")
+                               .orderBy("distance", "lat", "lon", "amenity"))
+    return near.select("path", rank.cast("int").alias("rank"), "lat", "lon", "amenity",
+                       "distance")
+
+
+def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
+    """JPEG files below a folder tree: path below the folder, length, bytes."""
+    from pyspark.sql import functions as F
+    listed = files.read_photos(spark, photo_folder)
+    root = photo_folder.rstrip("/") + "/"
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(root.lstrip("/")), "")
+    return listed.select(rel.alias("rel_path"), "length", "content")
+
+
+def _regex_escape(text: str) -> str:
+    import re
+    return re.escape(text)
