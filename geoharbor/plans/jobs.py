@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES
 from geoharbor.operators import approx, enrich as enrich_ops, geocode, layers, quality, reports
 from geoharbor.operators import boundaries as boundaries_ops
+from geoharbor.operators import classify
 from geoharbor.operators import knn as knn_ops
 from geoharbor.operators import photos as photos_ops
 from geoharbor.session import work_dir
@@ -336,3 +337,144 @@ def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
 def _regex_escape(text: str) -> str:
     import re
     return re.escape(text)
+
+
+# ------------------------------------------------------------ city models
+
+def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysis rows with their train/validation side."""
+    return classify.split_rows(analysis_table(spark, folder))
+
+
+def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
+    return labelled_rows(spark, folder)
+
+
+def _train_rows(rows: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+    return rows.where(~F.col("is_valid"))
+
+
+def _valid_points(rows: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+    return rows.where(F.col("is_valid")).select("lat", "lon").distinct()
+
+
+def city_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with their numeric city label."""
+    return classify.city_features(_train_rows(labelled_rows(spark, folder)))
+
+
+def _predict_member(spark: SparkSession, folder: str, member: str) -> DataFrame:
+    rows = labelled_rows(spark, folder).persist()
+    models = classify.CityModels.fit(_train_rows(rows), members=(member,))
+    return (models.predict(_valid_points(rows), members=(member,))
+            .select("lat", "lon", member).withColumnRenamed(member, "predicted_city"))
+
+
+def predict_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    return _predict_member(spark, folder, "naive_bayes")
+
+
+def predict_knn(spark: SparkSession, folder: str) -> DataFrame:
+    return _predict_member(spark, folder, "knn")
+
+
+def predict_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return _predict_member(spark, folder, "decision_tree")
+
+
+def predict_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _predict_member(spark, folder, "random_forest")
+
+
+def predict_mlp(spark: SparkSession, folder: str) -> DataFrame:
+    return _predict_member(spark, folder, "mlp")
+
+
+def vote_city_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Five member predictions and their vote for every validation point."""
+    rows = labelled_rows(spark, folder).persist()
+    models = classify.CityModels.fit(_train_rows(rows))
+    return classify.with_vote(models.predict(_valid_points(rows)))
+
+
+def score_city_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Training and validation accuracy of the vote over all labelled rows."""
+    rows = labelled_rows(spark, folder).persist()
+    models = classify.CityModels.fit(_train_rows(rows))
+    votes = classify.with_vote(models.predict(rows)).checkpoint()
+    return classify.accuracy_by_split(rows, votes)
+
+
+def models_dir(spark: SparkSession, folder: str) -> str:
+    return output_dir(spark, folder, "city_models")
+
+
+def train_city_ensemble(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the five members once, store them, reload them and report each
+    member's and the vote's validation accuracy from the reloaded models."""
+    from pyspark.sql import functions as F
+    rows = labelled_rows(spark, folder).persist()
+    path = models_dir(spark, folder)
+    classify.CityModels.fit(_train_rows(rows)).save(path)
+    stored = classify.CityModels.load(spark, path)
+    preds = classify.with_vote(stored.predict(_valid_points(rows))).checkpoint()
+    valid = rows.where(F.col("is_valid")).select("lat", "lon", "city")
+    joined = valid.join(preds, ["lat", "lon"], "left")
+    names = list(classify.MEMBERS) + ["ensemble"]
+    cols = {m: (m if m != "ensemble" else "predicted_city") for m in names}
+    acc = joined.agg(*[F.avg(F.coalesce((F.col("city") == F.col(c)).cast("int"), F.lit(0)))
+                       .alias(m) for m, c in cols.items()])
+    stack = ", ".join(f"'{m}', `{m}`" for m in names)
+    return acc.select(F.expr(f"stack({len(names)}, {stack}) AS (model, valid_accuracy)"))
+
+
+def stored_models(spark: SparkSession, folder: str) -> "classify.CityModels":
+    """The stored city models of ``folder``'s inputs, fitting them if absent."""
+    path = models_dir(spark, folder)
+    try:
+        return classify.CityModels.load(spark, path)
+    except Exception:
+        rows = labelled_rows(spark, folder)
+        classify.CityModels.fit(_train_rows(rows)).save(path)
+        return classify.CityModels.load(spark, path)
+
+
+def fill_unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted city for kept points the stored replies leave unknown."""
+    from pyspark.sql import functions as F
+    points = tables.amenity_points(spark, folder)
+    kept = geocode.kept_points(points).select("lat", "lon").distinct()
+    unknown = (geocode.with_service_city(kept, tables.geocode_responses(spark, folder))
+               .where(F.col("city") == "unknown").select("lat", "lon"))
+    models = stored_models(spark, folder)
+    return classify.with_vote(models.predict(unknown)).select("lat", "lon", "predicted_city")
+
+
+def predict_photo_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the vote once, then locate every photo and predict its city, with
+    the vote's training and validation accuracy on every row."""
+    from pyspark.sql import functions as F
+    rows = labelled_rows(spark, folder).persist()
+    models = classify.CityModels.fit(_train_rows(rows))
+    scores = classify.accuracy_by_split(
+        rows, classify.with_vote(models.predict(rows)).checkpoint()).collect()
+    score = {r["split"]: r["accuracy"] for r in scores}
+    located = locate_photos(spark, folder).checkpoint()
+    ok = located.where(F.col("status") == "ok")
+    votes = classify.with_vote(models.predict(ok)).select("lat", "lon", "predicted_city")
+    return (located.join(votes, ["lat", "lon"], "left")
+            .select("path", "taken_at", "lat", "lon", "status",
+                    F.when(F.col("status") == "ok", F.col("predicted_city"))
+                    .alias("predicted_city"),
+                    F.lit(score.get("train")).cast("double").alias("train_score"),
+                    F.lit(score.get("valid")).cast("double").alias("valid_score")))
+
+
+def photos_per_predicted_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Located photos per predicted city."""
+    from pyspark.sql import functions as F
+    preds = predict_photo_cities(spark, folder)
+    return (preds.where(F.col("status") == "ok").groupBy("predicted_city")
+            .agg(F.count(F.lit(1)).alias("photos")))

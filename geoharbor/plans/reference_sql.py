@@ -317,6 +317,50 @@ GROUP BY ALL
 """
 
 
+# Train/validation side of each analysis row (hash of fixed-point coordinates).
+SPLIT_CTES_SQL = ANALYSIS_CTES_SQL + """
+, labelled AS (
+  SELECT lat, lon, city, amenity,
+    ((CAST(round((lat + 90) * 1e7) AS BIGINT) * 7919
+      + CAST(round((lon + 180) * 1e7) AS BIGINT) * 104729) % 1000003) % 4 = 0 AS is_valid
+  FROM analysis
+), train AS (SELECT * FROM labelled WHERE NOT is_valid)
+"""
+
+SPLIT_ROWS_SQL = SPLIT_CTES_SQL + "SELECT lat, lon, city, amenity, is_valid FROM labelled"
+
+CITY_FEATURES_SQL = SPLIT_CTES_SQL + """
+, labels AS (SELECT city, CAST(row_number() OVER (ORDER BY city) - 1 AS INTEGER) AS label
+             FROM (SELECT DISTINCT city FROM train))
+SELECT t.lat, t.lon, t.city, l.label FROM train t JOIN labels l ON t.city = l.city
+"""
+
+# Closed-form Gaussian naive Bayes: empirical priors, per-city means and
+# population variances plus 1e-9 times the largest feature variance.
+NAIVE_BAYES_SCORES_SQL = SPLIT_CTES_SQL + """
+, eps AS (SELECT 1e-9 * greatest(var_pop(lat), var_pop(lon)) AS e,
+                 CAST(count(*) AS DOUBLE) AS n FROM train),
+stats AS (
+  SELECT city, count(*) / any_value(n) AS prior,
+         avg(lat) AS mlat, var_pop(lat) + any_value(e) AS vlat,
+         avg(lon) AS mlon, var_pop(lon) + any_value(e) AS vlon
+  FROM train, eps GROUP BY city
+), q AS (SELECT DISTINCT lat, lon FROM labelled WHERE is_valid),
+scored AS (
+  SELECT q.lat, q.lon, s.city,
+    ln(s.prior) - 0.5 * ln(2 * pi() * s.vlat) - (q.lat - s.mlat) * (q.lat - s.mlat) / (2 * s.vlat)
+                - 0.5 * ln(2 * pi() * s.vlon) - (q.lon - s.mlon) * (q.lon - s.mlon) / (2 * s.vlon)
+      AS score
+  FROM q, stats s
+)
+"""
+
+NAIVE_BAYES_PREDICTIONS_SQL = NAIVE_BAYES_SCORES_SQL + """
+SELECT lat, lon, first(city ORDER BY score DESC, city) AS predicted_city
+FROM scored GROUP BY lat, lon
+"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -349,4 +393,7 @@ def all_sql() -> dict[str, str]:
         "enrich_by_boundaries": BOUNDARY_ANALYSIS_TABLE_SQL,
         "boundary_city_report": BOUNDARY_CITY_REPORT_SQL,
         "geocode_agreement_report": GEOCODE_AGREEMENT_SQL,
+        "train_valid_split": SPLIT_ROWS_SQL,
+        "city_features": CITY_FEATURES_SQL,
+        "predict_naive_bayes": NAIVE_BAYES_PREDICTIONS_SQL,
     }
