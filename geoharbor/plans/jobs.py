@@ -16,7 +16,8 @@ from geoharbor.operators import classify
 from geoharbor.operators import knn as knn_ops
 from geoharbor.operators import photos as photos_ops
 from geoharbor.session import work_dir
-from geoharbor.sources import files, tables
+from geoharbor.sources import files, streams, tables
+from geoharbor.streaming import jobs as stream_ops
 
 
 def output_dir(spark: SparkSession, folder: str, name: str) -> str:
@@ -42,7 +43,8 @@ def latest_city_per_point(spark: SparkSession, folder: str) -> DataFrame:
     from geoharbor.plans.lookup import upsert_city_lookup
     replies = tables.geocode_responses(spark, folder)
     path = output_dir(spark, folder, "city_lookup")
-    return upsert_city_lookup(spark, geocode.latest_city_per_point(replies), path)
+    return upsert_city_lookup(spark, geocode.latest_city_per_point(replies), path,
+                              source=folder)
 
 
 def response_error_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,3 +480,47 @@ def photos_per_predicted_city(spark: SparkSession, folder: str) -> DataFrame:
     preds = predict_photo_cities(spark, folder)
     return (preds.where(F.col("status") == "ok").groupBy("predicted_city")
             .agg(F.count(F.lit(1)).alias("photos")))
+
+
+# ----------------------------------------------------------------- streams
+
+def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    root = output_dir(spark, folder, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def stream_amenity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, folder, "stream_amenity_counts")
+    points = streams.table_stream(spark, folder, "amenity_points")
+    return stream_ops.amenity_counts(points, out, ck)
+
+
+def stream_daily_amenity_edits(spark: SparkSession, folder: str) -> DataFrame:
+    root = output_dir(spark, folder, "stream_daily_amenity_edits")
+    points = streams.table_stream(spark, folder, "amenity_points")
+    return stream_ops.daily_amenity_edits(points, f"{root}/table", f"{root}/set_aside",
+                                          f"{root}/emitted_days", f"{root}/checkpoint")
+
+
+def stream_geocode_points(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, folder, "stream_geocode_points")
+    points = streams.table_stream(spark, folder, "amenity_points")
+    return stream_ops.geocode_points_stream(points, tables.city_boundaries(spark, folder), out, ck)
+
+
+def stream_locate_photos(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, folder, "stream_locate_photos")
+    photo_rows = streams.table_stream(spark, folder, "photos")
+    return stream_ops.locate_photos_stream(photo_rows, out, ck)
+
+
+def stream_city_lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, folder, "stream_city_lookup_upsert")
+    replies = streams.table_stream(spark, folder, "geocode_responses")
+    return stream_ops.city_lookup_stream(replies, out, ck)
+
+
+def stream_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, folder, "stream_heat_layer")
+    points = streams.table_stream(spark, folder, "amenity_points")
+    return stream_ops.heat_layer_stream(points, tables.geocode_responses(spark, folder), out, ck)
