@@ -524,3 +524,74 @@ def stream_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _stream_dirs(spark, folder, "stream_heat_layer")
     points = streams.table_stream(spark, folder, "amenity_points")
     return stream_ops.heat_layer_stream(points, tables.geocode_responses(spark, folder), out, ck)
+
+
+# ------------------------------------------------------------ file formats
+
+def load_geocoded_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the geocoded rows as one headerless CSV folder per amenity and
+    read all folders back in one scan with the fixed geocoded schema."""
+    rows = geocoded_rows(spark, folder)
+    root = output_dir(spark, folder, "geocoded_csv")
+    paths = files.write_geocoded_per_amenity(rows, root, KEPT_AMENITIES)
+    return files.read_geocoded(spark, paths)
+
+
+def load_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the analysis table as a headerless six-column CSV folder and read
+    it back with the fixed analysis schema."""
+    path = output_dir(spark, folder, "enriched_csv")
+    files.write_enriched(analysis_table(spark, folder), path)
+    return files.read_enriched(spark, path)
+
+
+def enrich_incremental(spark: SparkSession, batches, responses: DataFrame,
+                       path: str) -> DataFrame:
+    """Merge ``(key, points)`` batches in order into the stored analysis table
+    at ``path``; returns the stored table after the last batch."""
+    from geoharbor.plans.incremental import IncrementalEnrichment
+    store = IncrementalEnrichment(spark, path)
+    for key, points in batches:
+        store.apply(points, responses, key)
+    return store.read()
+
+
+# ------------------------------------------------------------- whole batch
+
+def refresh_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild every written output from the raw inputs: geocoded folders,
+    the analysis table, reports, plot series, map layers, photo locations and
+    predictions. Returns one row per output with its folder and row count."""
+    root = output_dir(spark, folder, "refresh")
+    written = []
+
+    def keep(name: str, df: DataFrame, path: str) -> None:
+        written.append((name, path, spark.read.parquet(path).count()
+                        if df is None else df.count()))
+
+    geocoded = geocoded_rows(spark, folder).persist()
+    paths = files.write_geocoded_per_amenity(geocoded, f"{root}/geocoded", KEPT_AMENITIES)
+    keep("geocoded", files.read_geocoded(spark, paths), f"{root}/geocoded")
+    enriched_path = f"{root}/enriched"
+    files.write_enriched(analysis_table(spark, folder), enriched_path)
+    enriched = files.read_enriched(spark, enriched_path).persist()
+    keep("enriched", enriched, enriched_path)
+    amenity = reports.rank_amenities(tables.amenity_points(spark, folder))
+    files.write_ranked_report(amenity, f"{root}/amenity_count")
+    keep("amenity_count", amenity, f"{root}/amenity_count")
+    cities = reports.rank_cities(enriched)
+    files.write_ranked_report(cities, f"{root}/all_cities")
+    keep("all_cities", cities, f"{root}/all_cities")
+    for name, df in (("city_series", layers.city_series(enriched)),
+                     ("amenity_series", layers.amenity_series(enriched)),
+                     ("marker_layer", layers.marker_layer(geocoded)),
+                     ("heat_layer", layers.heat_layer(geocoded)),
+                     ("heat_pyramid", layers.heat_pyramid(geocoded))):
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        keep(name, None, f"{root}/{name}")
+    predictions = predict_photo_cities(spark, folder)
+    predictions.write.mode("overwrite").parquet(f"{root}/photo_cities")
+    keep("photo_cities", None, f"{root}/photo_cities")
+    geocoded.unpersist()
+    enriched.unpersist()
+    return spark.createDataFrame(written, "output string, path string, rows bigint")
