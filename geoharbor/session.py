@@ -74,3 +74,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below :func:`work_dir` for one run's output."""
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
+    the shared checkpoint folder (cached first, so the plan runs only once)."""
+    checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
