@@ -55,8 +55,15 @@ def _write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+# The writer leaves a null field empty and writes an empty string as "".
+# Reading, only an unquoted empty field is null: the reader's null marker is
+# set to a character that never occurs in text, because otherwise a quoted
+# empty string would also equal the (empty) null marker.
+_CSV_READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": ""}
+
+
 def _read_csv(spark: SparkSession, schema, paths: str | Iterable[str]) -> DataFrame:
-    return (spark.read.schema(schema).options(**_CSV_OPTIONS)
+    return (spark.read.schema(schema).options(**_CSV_OPTIONS).options(**_CSV_READ_OPTIONS)
             .option("mode", "PERMISSIVE").csv(_as_list(paths)))
 
 

@@ -50,7 +50,7 @@ def _close(a, b, tol: float) -> bool:
 
 
 def _sort_key(row):
-    return tuple((x is None, str(_norm(x, 6))) for x in row)
+    return tuple((x is None, str(_norm(x, 9))) for x in row)
 
 
 def assert_same_rows(spark_rows, expected_rows, tol: float = 1e-9):
