@@ -41,21 +41,42 @@ def city_popularity(rows: DataFrame) -> DataFrame:
 
 
 def attach_measures(labelled: DataFrame, points: DataFrame,
-                    amenities=KEPT_AMENITIES) -> DataFrame:
-    """Add rarity and popularity to labelled rows; columns in analysis order."""
+                    amenities=KEPT_AMENITIES, popularity: DataFrame | None = None) -> DataFrame:
+    """Add rarity and popularity to labelled rows; columns in analysis order.
+
+    ``popularity`` (city, popularity) may be given when it is cheaper to
+    count than re-deriving ``labelled``.
+    """
     rarity = amenity_rarity(points, amenities)
+    popularity = city_popularity(labelled) if popularity is None else popularity
     return (labelled
-            .join(city_popularity(labelled), "city", "inner")
+            .join(popularity, "city", "inner")
             .join(F.broadcast(rarity), "amenity", "inner")
             .select(*ENRICHED_COLUMNS))
 
 
+def point_counts(kept: DataFrame) -> DataFrame:
+    """(lat, lon, n): kept rows per place, counted map-side before the shuffle."""
+    return kept.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n"))
+
+
+def popularity_from_places(places_with_city: DataFrame) -> DataFrame:
+    """(city, popularity) from per-place counts that carry their city."""
+    return (places_with_city.where(F.col("city") != UNKNOWN)
+            .groupBy("city").agg(F.sum("n").alias("popularity")))
+
+
 def enrich(points: DataFrame, responses: DataFrame, amenities=KEPT_AMENITIES) -> DataFrame:
     """The analysis table from stored replies: one row per kept point row
-    whose service city is known (repeats stay, never multiplied)."""
+    whose service city is known (repeats stay, never multiplied).
+
+    Popularity is counted from per-place row counts joined to the lookup,
+    so the second join sees one row per place rather than every row.
+    """
     kept = kept_points(points, amenities).select("lat", "lon", "amenity")
     labelled = label_points(kept, responses)
-    return attach_measures(labelled, points, amenities)
+    popularity = popularity_from_places(label_points(point_counts(kept), responses))
+    return attach_measures(labelled, points, amenities, popularity)
 
 
 def enrich_from_cities(points: DataFrame, cities: DataFrame,

@@ -248,10 +248,18 @@ def geocode_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boundary_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis table with boundary-polygon cities (not written)."""
+    """The analysis table with boundary-polygon cities (not written).
+
+    Popularity comes from per-place counts, so the polygon test for it runs
+    once per place instead of once per row.
+    """
     points = tables.amenity_points(spark, folder)
+    bounds = tables.city_boundaries(spark, folder)
     labelled = boundary_geocoded_rows(spark, folder)
-    return enrich_ops.attach_measures(labelled, points)
+    places = enrich_ops.point_counts(geocode.kept_points(points).select("lat", "lon"))
+    popularity = enrich_ops.popularity_from_places(
+        boundaries_ops.attach_boundary_city(places, bounds))
+    return enrich_ops.attach_measures(labelled, points, popularity=popularity)
 
 
 def enrich_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
