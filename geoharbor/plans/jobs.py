@@ -15,7 +15,7 @@ from geoharbor.operators import boundaries as boundaries_ops
 from geoharbor.operators import classify
 from geoharbor.operators import knn as knn_ops
 from geoharbor.operators import photos as photos_ops
-from geoharbor.session import work_dir
+from geoharbor.session import materialize, work_dir
 from geoharbor.sources import files, streams, tables
 from geoharbor.streaming import jobs as stream_ops
 
@@ -413,7 +413,7 @@ def score_city_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Training and validation accuracy of the vote over all labelled rows."""
     rows = labelled_rows(spark, folder).persist()
     models = classify.CityModels.fit(_train_rows(rows))
-    votes = classify.with_vote(models.predict(rows)).checkpoint()
+    votes = materialize(classify.with_vote(models.predict(rows)))
     return classify.accuracy_by_split(rows, votes)
 
 
@@ -429,7 +429,7 @@ def train_city_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     path = models_dir(spark, folder)
     classify.CityModels.fit(_train_rows(rows)).save(path)
     stored = classify.CityModels.load(spark, path)
-    preds = classify.with_vote(stored.predict(_valid_points(rows))).checkpoint()
+    preds = materialize(classify.with_vote(stored.predict(_valid_points(rows))))
     valid = rows.where(F.col("is_valid")).select("lat", "lon", "city")
     joined = valid.join(preds, ["lat", "lon"], "left")
     names = list(classify.MEMBERS) + ["ensemble"]
@@ -469,9 +469,9 @@ def predict_photo_cities(spark: SparkSession, folder: str) -> DataFrame:
     rows = labelled_rows(spark, folder).persist()
     models = classify.CityModels.fit(_train_rows(rows))
     scores = classify.accuracy_by_split(
-        rows, classify.with_vote(models.predict(rows)).checkpoint()).collect()
+        rows, materialize(classify.with_vote(models.predict(rows)))).collect()
     score = {r["split"]: r["accuracy"] for r in scores}
-    located = locate_photos(spark, folder).checkpoint()
+    located = materialize(locate_photos(spark, folder))
     ok = located.where(F.col("status") == "ok")
     votes = classify.with_vote(models.predict(ok)).select("lat", "lon", "predicted_city")
     return (located.join(votes, ["lat", "lon"], "left")
