@@ -109,3 +109,26 @@ def enrich_fanout(points: DataFrame, responses: DataFrame,
             .join(F.broadcast(rarity), "amenity", "inner")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
             .select(*ENRICHED_COLUMNS))
+
+
+def attach_rarity(rows: DataFrame, rarity: DataFrame) -> DataFrame:
+    """Rows with their amenity's rarity; ``rarity`` is bounded by the kept list."""
+    return rows.join(F.broadcast(rarity), "amenity", "inner")
+
+
+def join_geocoded(points: DataFrame, geocoded: DataFrame) -> DataFrame:
+    """Point rows that have a geocoded row for their (lat, lon, amenity);
+    the geocoded side is reduced to one row per key first, so rows are never
+    multiplied."""
+    one = geocoded.groupBy("lat", "lon", "amenity").agg(F.min("city").alias("city"))
+    return points.join(one, ["lat", "lon", "amenity"], "inner")
+
+
+def attach_popularity(rows: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Rows with their city's popularity (a small per-city aggregate)."""
+    return rows.join(popularity, "city", "inner")
+
+
+def project_enriched(df: DataFrame) -> DataFrame:
+    """The analysis columns in their fixed order."""
+    return df.select(*ENRICHED_COLUMNS)

@@ -28,6 +28,22 @@ def kept_points(points: DataFrame, amenities=KEPT_AMENITIES) -> DataFrame:
     )
 
 
+def project_points(points: DataFrame) -> DataFrame:
+    """(lat, lon, amenity): the columns the city jobs use."""
+    return points.select("lat", "lon", "amenity")
+
+
+def drop_unknown_city(df: DataFrame) -> DataFrame:
+    """Rows with a known city ('unknown' and null dropped)."""
+    return df.where(F.col("city") != UNKNOWN)
+
+
+def attach_city(points: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Point rows joined to a one-row-per-point (lat, lon, city) lookup on
+    the bit-equal coordinates; rows without a known city are dropped."""
+    return points.join(drop_unknown_city(lookup), ["lat", "lon"], "inner")
+
+
 def filter_amenity(points: DataFrame, amenity: str) -> DataFrame:
     """Rows whose amenity equals ``amenity`` exactly (case and spaces matter)."""
     return points.where(F.col("amenity") == F.lit(amenity))
@@ -144,6 +160,16 @@ def _shortest_double_text(c: Column) -> Column:
     return c.cast("string")
 
 
+def geocode_requests(points: DataFrame, base_url: str = DEFAULT_GEOCODER_URL) -> DataFrame:
+    """(lat, lon, url): one lookup request per distinct point."""
+    distinct = points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()) \
+        .select("lat", "lon").distinct()
+    return distinct.select("lat", "lon", F.concat(
+        F.lit(base_url + "?lat="), _shortest_double_text(F.col("lat")),
+        F.lit("&lon="), _shortest_double_text(F.col("lon")),
+        F.lit("&format=json")).alias("url"))
+
+
 def geocode_work_list(points: DataFrame, responses: DataFrame,
                       base_url: str = DEFAULT_GEOCODER_URL,
                       amenities=KEPT_AMENITIES) -> DataFrame:
@@ -156,11 +182,7 @@ def geocode_work_list(points: DataFrame, responses: DataFrame,
     done = (responses
             .where((F.col("http_status") == 200) & parsed_body(F.col("body")).isNotNull())
             .select("lat", "lon").distinct())
-    return (todo.join(done, ["lat", "lon"], "left_anti")
-            .select("lat", "lon", F.concat(
-                F.lit(base_url + "?lat="), _shortest_double_text(F.col("lat")),
-                F.lit("&lon="), _shortest_double_text(F.col("lon")),
-                F.lit("&format=json")).alias("url")))
+    return geocode_requests(todo.join(done, ["lat", "lon"], "left_anti"), base_url)
 
 
 def response_error_summary(responses: DataFrame) -> DataFrame:

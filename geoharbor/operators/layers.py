@@ -13,6 +13,16 @@ from geoharbor.functions.constants import KEPT_AMENITIES, PLOT_CITY_SERIES, POPU
 from geoharbor.functions.webmap import cell_xy, tile_xy
 
 
+def filter_popular(enriched: DataFrame, threshold: int = POPULARITY_THRESHOLD) -> DataFrame:
+    """Rows whose city has more than ``threshold`` analysis rows."""
+    return enriched.where(F.col("popularity") > threshold)
+
+
+def filter_cities(df: DataFrame, cities) -> DataFrame:
+    """Rows whose city is one of ``cities`` (exact spelling)."""
+    return df.where(F.col("city").isin(list(cities)))
+
+
 def city_series(enriched: DataFrame, threshold: int = POPULARITY_THRESHOLD,
                 spellings=PLOT_CITY_SERIES) -> DataFrame:
     """Rows of the per-city plot: popularity above ``threshold`` (per raw
