@@ -602,3 +602,9 @@ def refresh_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
     geocoded.unpersist()
     enriched.unpersist()
     return spark.createDataFrame(written, "output string, path string, rows bigint")
+
+
+def city_density_per_km2(spark: SparkSession, folder: str) -> DataFrame:
+    """Boundary-city analysis rows per square kilometre of the city's polygons."""
+    return boundaries_ops.city_density(boundary_analysis_table(spark, folder),
+                                       tables.city_boundaries(spark, folder))

@@ -144,3 +144,21 @@ def test_json_reader_tolerates_missing_fields_and_bad_lines(spark, scratch_dir):
     assert got[0].tags == {"atm": "yes"} and got[0].timestamp is not None
     assert got[1].lon is None and got[1].name == "  Two  spaces "
     assert all(v is None for v in got[2])
+
+
+def test_city_density_uses_shoelace_area(spark):
+    # Two made-up cities: a 1 x 2 degree box at the equator and an L-shaped ring.
+    df = spark.createDataFrame([
+        (1, "Box", 0.0, 1.0, 0.0, 2.0, [0.0, 0.0, 1.0, 1.0, 0.0], [0.0, 2.0, 2.0, 0.0, 0.0]),
+        (2, "L", 0.0, 2.0, 0.0, 2.0, [0.0, 0.0, 1.0, 1.0, 2.0, 2.0, 0.0],
+         [0.0, 2.0, 2.0, 1.0, 1.0, 0.0, 0.0])],
+        "boundary_id bigint, city string, min_lat double, max_lat double, min_lon double, "
+        "max_lon double, ring_lat array<double>, ring_lon array<double>")
+    rows = spark.createDataFrame([("Box", 1.0, 1.0)] * 4, "city string, lat double, lon double")
+    got = {r.city: r for r in boundaries.city_density(rows, df).collect()}
+    import math
+    box_km2 = 2.0 * 111.32 ** 2 * math.cos(math.radians(0.5))
+    assert abs(got["Box"].area_km2 - box_km2) < 1e-6
+    assert abs(got["Box"].rows_per_km2 - 4 / box_km2) < 1e-12
+    assert abs(got["L"].area_km2 - 3.0 * 111.32 ** 2 * math.cos(math.radians(1.0))) < 1e-6
+    assert got["L"].rows == 0
