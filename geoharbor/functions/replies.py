@@ -15,8 +15,15 @@ from geoharbor.functions.constants import UNKNOWN
 
 
 def parsed_body(body: Column) -> Column:
-    """The body as VARIANT, or null when it is missing or not JSON."""
-    return F.try_parse_json(body)
+    """The body as VARIANT, or null when it is missing or not JSON.
+
+    ``try_parse_json`` stops after the first complete value, so text after
+    it would pass; a body opening an object or list must also end closing
+    one, which rejects such trailing text.
+    """
+    opens = body.rlike(r"^\s*[\[{]")
+    closes = body.rlike(r"[\]}]\s*$")
+    return F.when(~opens | closes, F.try_parse_json(body))
 
 
 def reply_outcome(body: Column) -> Column:
