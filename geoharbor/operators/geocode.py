@@ -28,6 +28,9 @@ def kept_points(points: DataFrame, amenities=KEPT_AMENITIES) -> DataFrame:
     )
 
 
+filter_allowlist = kept_points
+
+
 def project_points(points: DataFrame) -> DataFrame:
     """(lat, lon, amenity): the columns the city jobs use."""
     return points.select("lat", "lon", "amenity")
@@ -126,6 +129,9 @@ def geocode_allowlist(points: DataFrame, responses: DataFrame,
     return label_points(kept, responses).select("lat", "lon", "amenity", "city")
 
 
+geocode_amenities = geocode_allowlist
+
+
 def geocode_one_amenity(points: DataFrame, responses: DataFrame, amenity: str) -> DataFrame:
     """One amenity's labelled points, joined back on coordinates as the
     original single-amenity run did: k rows at one place give k*k rows.
