@@ -90,10 +90,11 @@ def enrich_from_cities(points: DataFrame, cities: DataFrame,
 
 def enrich_fanout(points: DataFrame, responses: DataFrame,
                   amenities=KEPT_AMENITIES) -> DataFrame:
-    """The analysis table as the original two coordinate joins produced it.
+    """The analysis table as two plain coordinate joins produce it.
 
-    Kept rows sharing (lat, lon, amenity) form a group of k rows, which the
-    original geocode join (k*k) and enrichment join (k*k*k) multiply. The
+    Kept rows sharing (lat, lon, amenity) form a group of k rows; joining the
+    geocoded rows back on the coordinates gives k*k rows and joining the
+    points to those again k*k*k, which tables built that way contain. The
     groups are counted first and the k**3 copies are generated by ``explode``
     in place, so no self-join is run.
     """

@@ -133,8 +133,8 @@ geocode_amenities = geocode_allowlist
 
 
 def geocode_one_amenity(points: DataFrame, responses: DataFrame, amenity: str) -> DataFrame:
-    """One amenity's labelled points, joined back on coordinates as the
-    original single-amenity run did: k rows at one place give k*k rows.
+    """One amenity's labelled points, joined back on coordinates as a
+    single-amenity geocoding run does: k rows at one place give k*k rows.
 
     The second side is reduced to (lat, lon, copies) first, so the fan-out is
     generated by ``explode`` next to each row rather than by a self-join.

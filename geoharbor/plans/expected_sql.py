@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected results (DuckDB SQL) stating what several jobs return.
 
 The tests run these statements over the same Parquet tables, registered as
 views under their table names, and compare the rows with the Spark jobs.
@@ -362,7 +362,7 @@ FROM scored GROUP BY lat, lon
 
 
 def all_sql() -> dict[str, str]:
-    """Reference SQL by job name."""
+    """Expected-result SQL by job name."""
     return {
         "enrich_points": ANALYSIS_TABLE_SQL,
         "enrich_points_fanout": ANALYSIS_TABLE_FANOUT_SQL,

@@ -107,7 +107,7 @@ def enrich_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_points_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """The analysis table with the original join fan-out (k**3 per group)."""
+    """The analysis table with the row fan-out of plain coordinate joins (k**3 per group)."""
     rows = enrich_ops.enrich_fanout(tables.amenity_points(spark, folder),
                                     tables.geocode_responses(spark, folder))
     path = output_dir(spark, folder, "enriched_fanout")
