@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from geoharbor.functions.constants import KEPT_AMENITIES, UNKNOWN
 from geoharbor.operators.geocode import kept_points, label_points
+from geoharbor.operators.repeat import repeat_rows
 
 ENRICHED_COLUMNS = ("lat", "lon", "city", "rarity", "amenity", "popularity")
 
@@ -96,7 +97,7 @@ def enrich_fanout(points: DataFrame, responses: DataFrame,
     geocoded rows back on the coordinates gives k*k rows and joining the
     points to those again k*k*k, which tables built that way contain. The
     groups are counted first and the k**3 copies are generated by ``explode``
-    in place, so no self-join is run.
+    from the counts (spread over tasks), so no self-join is run.
     """
     kept = kept_points(points, amenities).select("lat", "lon", "amenity")
     groups = (label_points(kept, responses)
@@ -105,11 +106,10 @@ def enrich_fanout(points: DataFrame, responses: DataFrame,
     copies = F.col("k") * F.col("k") * F.col("k")
     popularity = groups.groupBy("city").agg(F.sum(copies).alias("popularity"))
     rarity = amenity_rarity(points, amenities)
-    return (groups
-            .join(popularity, "city", "inner")
-            .join(F.broadcast(rarity), "amenity", "inner")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-            .select(*ENRICHED_COLUMNS))
+    measured = (groups
+                .join(popularity, "city", "inner")
+                .join(F.broadcast(rarity), "amenity", "inner"))
+    return repeat_rows(measured.select(*ENRICHED_COLUMNS, "k"), copies).select(*ENRICHED_COLUMNS)
 
 
 def attach_rarity(rows: DataFrame, rarity: DataFrame) -> DataFrame:

@@ -136,17 +136,16 @@ def geocode_one_amenity(points: DataFrame, responses: DataFrame, amenity: str) -
     """One amenity's labelled points, joined back on coordinates as a
     single-amenity geocoding run does: k rows at one place give k*k rows.
 
-    The second side is reduced to (lat, lon, copies) first, so the fan-out is
-    generated by ``explode`` next to each row rather than by a self-join.
+    Rows are counted per place first and the k*k copies are generated from
+    the counts (spread over tasks), so no self-join is run.
     """
+    from geoharbor.operators.repeat import repeat_rows
     rows = (filter_amenity(points, amenity)
             .where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
             .select("lat", "lon", "amenity"))
-    labelled = label_points(rows, responses)
-    copies = rows.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("copies"))
-    return (labelled.join(copies, ["lat", "lon"], "inner")
-            .withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select("lat", "lon", "amenity", "city"))
+    groups = (label_points(rows, responses)
+              .groupBy("lat", "lon", "amenity", "city").agg(F.count(F.lit(1)).alias("k")))
+    return repeat_rows(groups, F.col("k") * F.col("k")).select("lat", "lon", "amenity", "city")
 
 
 def count_amenity(points: DataFrame, amenity: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 
 from geoharbor.plans import jobs
 from tests.compare import assert_same_rows
+from tests.conftest import data_dir
 
 # Edits per UTC day and amenity in table (file row) order: a row is late when
 # it is more than 30 days before the greatest earlier timestamp.
@@ -24,11 +26,13 @@ GROUP BY ALL
 """
 
 
-def test_daily_edits_match_a_sequential_scan(spark, sf001):
-    got = jobs.stream_daily_amenity_edits(spark, sf001).collect()
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_daily_edits_match_a_sequential_scan(spark, which):
+    folder = data_dir(which)
+    got = jobs.stream_daily_amenity_edits(spark, folder).collect()
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    want = con.execute(DAILY_EDITS_SQL.format(path=f"{sf001}/amenity_points.parquet")).fetchall()
+    want = con.execute(DAILY_EDITS_SQL.format(path=f"{folder}/amenity_points.parquet")).fetchall()
     assert_same_rows(got, want)
 
 

@@ -162,3 +162,10 @@ def test_city_density_uses_shoelace_area(spark):
     assert abs(got["Box"].rows_per_km2 - 4 / box_km2) < 1e-12
     assert abs(got["L"].area_km2 - 3.0 * 111.32 ** 2 * math.cos(math.radians(1.0))) < 1e-6
     assert got["L"].rows == 0
+
+
+def test_repeat_rows_spreads_large_counts_exactly(spark):
+    from geoharbor.operators.repeat import repeat_rows
+    df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 0), ("d", 25)], "k string, n bigint")
+    got = Counter(r.k for r in repeat_rows(df, F.col("n"), chunk=4, partitions=3).collect())
+    assert got == Counter({"a": 7, "b": 1, "d": 25})
