@@ -155,41 +155,50 @@ def geocoded_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_scatter_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of the per-city scatter plot: popular cities, alias spellings merged, colour index."""
     return layers.city_series(analysis_table(spark, folder))
 
 
 def amenity_scatter_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Points of the per-amenity scatter plot: every analysis row, colour index by amenity."""
     return layers.amenity_series(analysis_table(spark, folder))
 
 
 def marker_layer(spark: SparkSession, folder: str, zoom: int = 11) -> DataFrame:
+    """One map marker per geocoded row with its web-map tile."""
     return layers.marker_layer(geocoded_rows(spark, folder), zoom)
 
 
 def heat_layer(spark: SparkSession, folder: str, zoom: int = 11, cell_px: int = 16) -> DataFrame:
+    """Geocoded rows per amenity and 16-pixel web-map cell, the heat-map weights."""
     return layers.heat_layer(geocoded_rows(spark, folder), zoom, cell_px)
 
 
 def heat_tile_pyramid(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocoded rows per 16-pixel cell at every zoom from 8 to 14."""
     return layers.heat_pyramid(geocoded_rows(spark, folder), 8, 14, 16)
 
 
 def sample_marker_layer(spark: SparkSession, folder: str, per_tile: int = 50,
                         seed: int = 42) -> DataFrame:
+    """A light marker layer: at most ``per_tile`` random markers per amenity and tile."""
     return layers.sample_marker_layer(geocoded_rows(spark, folder), per_tile, 11, seed)
 
 
 # ------------------------------------------------------------ input quality
 
 def dedupe_poi_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct raw row with its number of copies."""
     return quality.dedupe_points(tables.amenity_points(spark, folder))
 
 
 def duplicate_location_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Places where several raw rows share coordinates and amenity."""
     return quality.duplicate_locations(tables.amenity_points(spark, folder))
 
 
 def amenity_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Amenity values that exact matching silently drops (case, spaces, ';', empty)."""
     return quality.amenity_spelling_audit(tables.amenity_points(spark, folder))
 
 
@@ -213,14 +222,17 @@ def validate_poi_records(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------- approximate
 
 def approx_amenity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate rows per amenity value, in bounded memory."""
     return approx.approx_amenity_counts(tables.amenity_points(spark, folder))
 
 
 def approx_distinct_points_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct places per city of the analysis table."""
     return approx.approx_distinct_points(analysis_table(spark, folder))
 
 
 def approx_city_centres(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median position of each city's analysis rows."""
     return approx.approx_city_centres(analysis_table(spark, folder))
 
 
@@ -344,6 +356,7 @@ def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
 
 
 def _regex_escape(text: str) -> str:
+    """Regular-expression text matching ``text`` literally."""
     import re
     return re.escape(text)
 
@@ -356,15 +369,18 @@ def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysis rows with their repeatable train/validation side."""
     return labelled_rows(spark, folder)
 
 
 def _train_rows(rows: DataFrame) -> DataFrame:
+    """Training rows of a labelled table."""
     from pyspark.sql import functions as F
     return rows.where(~F.col("is_valid"))
 
 
 def _valid_points(rows: DataFrame) -> DataFrame:
+    """Distinct validation points of a labelled table."""
     from pyspark.sql import functions as F
     return rows.where(F.col("is_valid")).select("lat", "lon").distinct()
 
@@ -375,6 +391,7 @@ def city_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _predict_member(spark: SparkSession, folder: str, member: str) -> DataFrame:
+    """Fit one member on training rows and predict every validation point."""
     rows = labelled_rows(spark, folder).persist()
     models = classify.CityModels.fit(_train_rows(rows), members=(member,))
     return (models.predict(_valid_points(rows), members=(member,))
@@ -382,22 +399,27 @@ def _predict_member(spark: SparkSession, folder: str, member: str) -> DataFrame:
 
 
 def predict_naive_bayes(spark: SparkSession, folder: str) -> DataFrame:
+    """City of each validation point by Gaussian naive Bayes."""
     return _predict_member(spark, folder, "naive_bayes")
 
 
 def predict_knn(spark: SparkSession, folder: str) -> DataFrame:
+    """City of each validation point by the vote of its 5 nearest training rows."""
     return _predict_member(spark, folder, "knn")
 
 
 def predict_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
+    """City of each validation point by one classification tree grown to purity."""
     return _predict_member(spark, folder, "decision_tree")
 
 
 def predict_random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """City of each validation point by a 100-tree random forest."""
     return _predict_member(spark, folder, "random_forest")
 
 
 def predict_mlp(spark: SparkSession, folder: str) -> DataFrame:
+    """City of each validation point by a one-hidden-layer network."""
     return _predict_member(spark, folder, "mlp")
 
 
@@ -417,6 +439,7 @@ def score_city_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def models_dir(spark: SparkSession, folder: str) -> str:
+    """Folder of the stored city models for ``folder``'s inputs."""
     return output_dir(spark, folder, "city_models")
 
 
@@ -492,17 +515,20 @@ def photos_per_predicted_city(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
+    """(table folder, checkpoint folder) of a streaming job."""
     root = output_dir(spark, folder, name)
     return f"{root}/table", f"{root}/checkpoint"
 
 
 def stream_amenity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rows per amenity value as points arrive."""
     out, ck = _stream_dirs(spark, folder, "stream_amenity_counts")
     points = streams.table_stream(spark, folder, "amenity_points")
     return stream_ops.amenity_counts(points, out, ck)
 
 
 def stream_daily_amenity_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Edits per UTC day and amenity as points arrive, late edits set aside."""
     root = output_dir(spark, folder, "stream_daily_amenity_edits")
     points = streams.table_stream(spark, folder, "amenity_points")
     return stream_ops.daily_amenity_edits(points, f"{root}/table", f"{root}/set_aside",
@@ -510,24 +536,28 @@ def stream_daily_amenity_edits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_geocode_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept-amenity points labelled by boundary polygon as they arrive."""
     out, ck = _stream_dirs(spark, folder, "stream_geocode_points")
     points = streams.table_stream(spark, folder, "amenity_points")
     return stream_ops.geocode_points_stream(points, tables.city_boundaries(spark, folder), out, ck)
 
 
 def stream_locate_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Time, position and status of each photo as it arrives."""
     out, ck = _stream_dirs(spark, folder, "stream_locate_photos")
     photo_rows = streams.table_stream(spark, folder, "photos")
     return stream_ops.locate_photos_stream(photo_rows, out, ck)
 
 
 def stream_city_lookup_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The point-to-city lookup upserted from replies as they arrive."""
     out, ck = _stream_dirs(spark, folder, "stream_city_lookup_upsert")
     replies = streams.table_stream(spark, folder, "geocode_responses")
     return stream_ops.city_lookup_stream(replies, out, ck)
 
 
 def stream_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
+    """Heat-map cell weights kept current as points arrive."""
     out, ck = _stream_dirs(spark, folder, "stream_heat_layer")
     points = streams.table_stream(spark, folder, "amenity_points")
     return stream_ops.heat_layer_stream(points, tables.geocode_responses(spark, folder), out, ck)
