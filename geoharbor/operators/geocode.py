@@ -78,6 +78,12 @@ def _winning_reply(responses: DataFrame) -> Column:
     ))
 
 
+def winning_replies(responses: DataFrame) -> DataFrame:
+    """(lat, lon, w): every reply with its ordered struct (null for replies
+    that cannot set a city)."""
+    return responses.select("lat", "lon", _winning_reply(responses).alias("w"))
+
+
 def latest_city_per_point(responses: DataFrame) -> DataFrame:
     """One row per distinct point of the replies: its newest successful reply.
 
