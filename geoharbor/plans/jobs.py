@@ -638,3 +638,8 @@ def city_density_per_km2(spark: SparkSession, folder: str) -> DataFrame:
     """Boundary-city analysis rows per square kilometre of the city's polygons."""
     return boundaries_ops.city_density(boundary_analysis_table(spark, folder),
                                        tables.city_boundaries(spark, folder))
+
+
+def photo_folder_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Located, unlocated and damaged photos per folder of the collection."""
+    return photos_ops.photo_folder_report(locate_photos(spark, folder))
