@@ -485,11 +485,13 @@ def fill_unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_photo_cities(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the vote once, then locate every photo and predict its city, with
-    the vote's training and validation accuracy on every row."""
+    """Locate every photo and predict its city with the city vote, fitted
+    once on the analysis table (the stored models of this input folder,
+    fitted and stored when absent), with the vote's training and validation
+    accuracy on every row."""
     from pyspark.sql import functions as F
     rows = labelled_rows(spark, folder).persist()
-    models = classify.CityModels.fit(_train_rows(rows))
+    models = stored_models(spark, folder)
     scores = classify.accuracy_by_split(
         rows, materialize(classify.with_vote(models.predict(rows)))).collect()
     score = {r["split"]: r["accuracy"] for r in scores}
