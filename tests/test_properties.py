@@ -169,3 +169,17 @@ def test_repeat_rows_spreads_large_counts_exactly(spark):
     df = spark.createDataFrame([("a", 7), ("b", 1), ("c", 0), ("d", 25)], "k string, n bigint")
     got = Counter(r.k for r in repeat_rows(df, F.col("n"), chunk=4, partitions=3).collect())
     assert got == Counter({"a": 7, "b": 1, "d": 25})
+
+
+def test_boundary_overlap_with_diagonal_edges(spark):
+    schema = ("boundary_id bigint, city string, min_lat double, max_lat double, min_lon double, "
+              "max_lon double, ring_lat array<double>, ring_lon array<double>")
+    tri = (1, "T", 0.0, 2.0, 0.0, 2.0, [0.0, 0.0, 2.0, 0.0], [0.0, 2.0, 0.0, 0.0])
+    same = (2, "U", 0.0, 2.0, 0.0, 2.0, [0.0, 0.0, 2.0, 0.0], [0.0, 2.0, 0.0, 0.0])
+    # A diamond crossing the triangle's diagonal, and a triangle sharing only that diagonal.
+    diamond = (3, "D", 0.5, 2.5, 0.5, 2.5, [1.5, 2.5, 1.5, 0.5, 1.5], [0.5, 1.5, 2.5, 1.5, 0.5])
+    mirror = (4, "M", 0.0, 2.0, 0.0, 2.0, [0.0, 2.0, 2.0, 0.0], [2.0, 2.0, 0.0, 2.0])
+    df = spark.createDataFrame([tri, same, diamond, mirror], schema)
+    got = {r.boundary_id: r.overlaps for r in boundaries.validate_boundaries(df, cell_deg=0.5).collect()}
+    # Triangle and copy overlap; the diamond and the triangle share only an edge.
+    assert got == {1: 1, 2: 1, 3: 1, 4: 1}
