@@ -7,7 +7,11 @@ return the rows read back from what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import re
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES
 from geoharbor.operators import approx, enrich as enrich_ops, geocode, layers, quality, reports
@@ -26,7 +30,6 @@ def output_dir(spark: SparkSession, folder: str, name: str) -> str:
     Outputs of different input folders never mix: stored tables that later
     runs merge into (lookups, incremental tables) belong to one input.
     """
-    import hashlib
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:10]
     return work_dir(spark, name, digest)
 
@@ -208,7 +211,6 @@ def validate_poi_records(spark: SparkSession, folder: str) -> DataFrame:
     Writes the clean rows and the failing rows (with their reason) as
     Parquet tables, prints the count per reason and returns the failing rows.
     """
-    from pyspark.sql import functions as F
     clean, bad = quality.split_valid_points(tables.amenity_points(spark, folder))
     root = output_dir(spark, folder, "validated_points")
     clean.write.mode("overwrite").parquet(f"{root}/clean")
@@ -289,7 +291,6 @@ def boundary_city_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocode_agreement_report(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct kept points per (service city, boundary city) pair."""
-    from pyspark.sql import functions as F
     points = tables.amenity_points(spark, folder)
     distinct = geocode.kept_points(points).select("lat", "lon").distinct()
     service = geocode.with_service_city(distinct, tables.geocode_responses(spark, folder))
@@ -319,7 +320,6 @@ def locate_photos(spark: SparkSession, folder: str) -> DataFrame:
 
 def located_photos(spark: SparkSession, folder: str) -> DataFrame:
     """Photos with status 'ok' and their position (path, lat, lon)."""
-    from pyspark.sql import functions as F
     return (locate_photos(spark, folder).where(F.col("status") == "ok")
             .select("path", "lat", "lon"))
 
@@ -332,8 +332,6 @@ def photo_cities_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def photo_nearest_pois(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The k nearest distinct kept-amenity points of every located photo."""
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
     cands = (geocode.kept_points(tables.amenity_points(spark, folder))
              .select("lat", "lon", "amenity").distinct()
              .withColumn("weight", F.lit(1).cast("bigint")))
@@ -348,7 +346,6 @@ def photo_nearest_pois(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 
 def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
     """JPEG files below a folder tree: path below the folder, length, bytes."""
-    from pyspark.sql import functions as F
     listed = files.read_photos(spark, photo_folder)
     root = photo_folder.rstrip("/") + "/"
     rel = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(root.lstrip("/")), "")
@@ -357,7 +354,6 @@ def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
 
 def _regex_escape(text: str) -> str:
     """Regular-expression text matching ``text`` literally."""
-    import re
     return re.escape(text)
 
 
@@ -375,13 +371,11 @@ def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def _train_rows(rows: DataFrame) -> DataFrame:
     """Training rows of a labelled table."""
-    from pyspark.sql import functions as F
     return rows.where(~F.col("is_valid"))
 
 
 def _valid_points(rows: DataFrame) -> DataFrame:
     """Distinct validation points of a labelled table."""
-    from pyspark.sql import functions as F
     return rows.where(F.col("is_valid")).select("lat", "lon").distinct()
 
 
@@ -446,7 +440,6 @@ def models_dir(spark: SparkSession, folder: str) -> str:
 def train_city_ensemble(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the five members once, store them, reload them and report each
     member's and the vote's validation accuracy from the reloaded models."""
-    from pyspark.sql import functions as F
     rows = labelled_rows(spark, folder).persist()
     path = models_dir(spark, folder)
     classify.CityModels.fit(_train_rows(rows)).save(path)
@@ -475,7 +468,6 @@ def stored_models(spark: SparkSession, folder: str) -> "classify.CityModels":
 
 def fill_unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted city for kept points the stored replies leave unknown."""
-    from pyspark.sql import functions as F
     points = tables.amenity_points(spark, folder)
     kept = geocode.kept_points(points).select("lat", "lon").distinct()
     unknown = (geocode.with_service_city(kept, tables.geocode_responses(spark, folder))
@@ -489,7 +481,6 @@ def predict_photo_cities(spark: SparkSession, folder: str) -> DataFrame:
     once on the analysis table (the stored models of this input folder,
     fitted and stored when absent), with the vote's training and validation
     accuracy on every row."""
-    from pyspark.sql import functions as F
     rows = labelled_rows(spark, folder).persist()
     models = stored_models(spark, folder)
     scores = classify.accuracy_by_split(
@@ -508,7 +499,6 @@ def predict_photo_cities(spark: SparkSession, folder: str) -> DataFrame:
 
 def photos_per_predicted_city(spark: SparkSession, folder: str) -> DataFrame:
     """Located photos per predicted city."""
-    from pyspark.sql import functions as F
     preds = predict_photo_cities(spark, folder)
     return (preds.where(F.col("status") == "ok").groupBy("predicted_city")
             .agg(F.count(F.lit(1)).alias("photos")))
