@@ -83,9 +83,14 @@ def schema_violation(df: DataFrame):
                   F.lit("bad_coordinates")))
 
 
+def with_violation(points: DataFrame) -> DataFrame:
+    """Raw rows with ``reason``: their first broken rule, null when they pass."""
+    return points.withColumn("reason", schema_violation(points))
+
+
 def split_valid_points(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean rows unchanged, failing rows with their ``reason``)."""
-    checked = points.withColumn("reason", schema_violation(points))
+    checked = with_violation(points)
     clean = checked.where(F.col("reason").isNull()).drop("reason")
     quarantined = checked.where(F.col("reason").isNotNull()).select(
         "lat", "lon", "timestamp", "amenity", "name", "tags", "reason")
