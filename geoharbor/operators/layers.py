@@ -92,23 +92,30 @@ def heat_pyramid(geocoded: DataFrame, min_zoom: int = 8, max_zoom: int = 14,
 
 
 def sample_marker_layer(geocoded: DataFrame, per_tile: int = 50, zoom: int = 11,
-                        seed: int = 42, salts: int = 64) -> DataFrame:
+                        seed: int = 42, rows_per_part: int = 1_000_000) -> DataFrame:
     """At most ``per_tile`` markers per amenity and tile, chosen at random.
 
     Each row gets a pseudo-random key from a seeded hash of its values, so a
     seed gives the same choice on any partitioning; the rows kept are those
     with the smallest keys in their (amenity, tile). Repeated rows share a
-    key and are interchangeable, so the pick is a sub-multiset of the tile. To keep one crowded tile from
-    landing in a single task, each tile is first cut into ``salts`` parts by
-    the key, each part keeps its own smallest ``per_tile`` (a superset of the
-    final pick), and only those candidates are ranked per tile.
+    key and are interchangeable, so the pick is a sub-multiset of the tile.
+
+    A crowded tile must not land in one task: tiles are counted first (a
+    small table, one row per tile), each tile is cut by the key into enough
+    parts that no part exceeds ``rows_per_part`` rows, every part keeps its
+    own smallest ``per_tile`` (a superset of the final pick), and only those
+    candidates are ranked per tile.
     """
     markers = marker_layer(geocoded, zoom)
-    key = F.xxhash64(F.lit(seed), "amenity", "lat", "lon")
-    keyed = markers.withColumn("_key", key).withColumn("_salt", F.pmod("_key", F.lit(salts)))
     tile = ["amenity", "tile_x", "tile_y"]
+    sizes = markers.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_part)))
+    key = F.xxhash64(F.lit(seed), "amenity", "lat", "lon")
+    keyed = (markers.join(sizes, tile, "inner")
+             .withColumn("_key", key)
+             .withColumn("_part", F.pmod(F.col("_key"), parts)))
     first = (keyed.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*tile, "_salt").orderBy("_key")))
+        Window.partitionBy(*tile, "_part").orderBy("_key")))
         .where(F.col("_r") <= per_tile))
     return (first.withColumn("_r", F.row_number().over(
         Window.partitionBy(*tile).orderBy("_key")))

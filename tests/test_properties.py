@@ -20,8 +20,11 @@ def test_sample_marker_layer_takes_min_n_50_per_tile_and_is_repeatable(spark, sf
     full = Counter(tuple(r) for r in markers.collect())
     per_tile = Counter((r[0], r[2], r[3]) for r in full.elements())
     # A small per-tile limit makes many tiles exceed it.
-    first = layers.sample_marker_layer(geocoded, per_tile=5, seed=7).collect()
-    again = layers.sample_marker_layer(geocoded, per_tile=5, seed=7).collect()
+    # Tiny parts force the two-level pick on crowded tiles.
+    first = layers.sample_marker_layer(geocoded, per_tile=5, seed=7, rows_per_part=7).collect()
+    again = layers.sample_marker_layer(geocoded, per_tile=5, seed=7, rows_per_part=7).collect()
+    plain = layers.sample_marker_layer(geocoded, per_tile=5, seed=7).collect()
+    assert Counter(tuple(r) for r in plain) == Counter(tuple(r) for r in first)
     got = Counter(tuple(r) for r in first)
     assert got == Counter(tuple(r) for r in again)
     assert not (got - full)
