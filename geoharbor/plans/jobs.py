@@ -421,16 +421,18 @@ def predict_mlp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vote_city_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Five member predictions and their vote for every validation point."""
+    """Five member predictions and their vote for every validation point
+    (the stored models of this input folder, fitted and stored when absent)."""
     rows = labelled_rows(spark, folder).persist()
-    models = classify.CityModels.fit(_train_rows(rows))
+    models = stored_models(spark, folder)
     return classify.with_vote(models.predict(_valid_points(rows)))
 
 
 def score_city_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Training and validation accuracy of the vote over all labelled rows."""
+    """Training and validation accuracy of the vote over all labelled rows
+    (the stored models of this input folder, fitted and stored when absent)."""
     rows = labelled_rows(spark, folder).persist()
-    models = classify.CityModels.fit(_train_rows(rows))
+    models = stored_models(spark, folder)
     votes = materialize(classify.with_vote(models.predict(rows)))
     return classify.accuracy_by_split(rows, votes)
 
@@ -462,11 +464,14 @@ def stored_models(spark: SparkSession, folder: str) -> "classify.CityModels":
     """The stored city models of ``folder``'s inputs, fitting them if absent."""
     path = models_dir(spark, folder)
     try:
-        return classify.CityModels.load(spark, path)
+        models = classify.CityModels.load(spark, path)
+        if set(classify.MEMBERS) <= set(models.stored_members()):
+            return models
     except Exception:
-        rows = labelled_rows(spark, folder)
-        classify.CityModels.fit(_train_rows(rows)).save(path)
-        return classify.CityModels.load(spark, path)
+        pass
+    rows = labelled_rows(spark, folder)
+    classify.CityModels.fit(_train_rows(rows)).save(path)
+    return classify.CityModels.load(spark, path)
 
 
 def fill_unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
