@@ -19,8 +19,8 @@ from geoharbor.llm import wordhash as wh
 
 #: Spaces beyond ASCII. They join with neighbouring white space, so a text with one is encoded whole.
 WIDE_SPACES = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
-SLICE_BYTES = 4 << 20
-MOST_CACHED = 1_500_000
+SLICE_BYTES = 2 << 20
+MOST_CACHED = 1_000_000
 
 _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
