@@ -18,12 +18,12 @@ def parsed_body(body: Column) -> Column:
     """The body as VARIANT, or null when it is missing or not JSON.
 
     ``try_parse_json`` stops after the first complete value, so text after
-    it would pass; a body opening an object or list must also end closing
-    one, which rejects such trailing text.
+    it would pass. Only one whole value can stand both alone in a list and
+    as the member of an object, so the body must parse in both places.
     """
-    opens = body.rlike(r"^\s*[\[{]")
-    closes = body.rlike(r"[\]}]\s*$")
-    return F.when(~opens | closes, F.try_parse_json(body))
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(listed.isNotNull() & member.isNotNull(), F.try_parse_json(body))
 
 
 def reply_outcome(body: Column) -> Column:

@@ -1,6 +1,6 @@
 """Approximate summaries for extracts too large to summarise exactly in time.
 
-Each keeps memory bounded per task and per group: a Bernoulli sample for
+Each keeps memory bounded per task and per group: partial counters for
 frequency counts, HyperLogLog++ sketches for distinct counts and
 Greenwald-Khanna summaries for medians.
 """
@@ -13,31 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_fraction(total_rows: int, rel_error: float = 0.001, z: float = 3.0) -> float:
-    """Sampling rate at which a value's scaled sample count stays within
-    ``rel_error * total_rows`` of its true count with ``z`` standard errors,
-    for every value however frequent (worst case: one value holds all rows)."""
-    if total_rows <= 0:
-        return 1.0
-    p = 1.0 / (1.0 + (rel_error ** 2) * total_rows / (z * z))
-    return min(1.0, p)
+def approx_amenity_counts(points: DataFrame) -> DataFrame:
+    """(amenity, rarity_estimate) over all rows, most first.
 
-
-def approx_amenity_counts(points: DataFrame, rel_error: float = 0.001,
-                          seed: int = 7) -> DataFrame:
-    """(amenity, rarity_estimate) from a Bernoulli sample, scaled back up.
-
-    The sampling rate shrinks as the extract grows, so the work after the
-    scan is bounded by ``~(z / rel_error)**2`` sampled rows whatever the
-    input size; small extracts are counted exactly (rate 1). The row count
-    comes from the Parquet footers.
+    Each task keeps one counter per value it has seen and spills when there
+    are too many, so memory is bounded without leaving out any row.
     """
-    total = points.count()
-    p = sample_fraction(total, rel_error)
-    rows = points if p >= 1.0 else points.sample(withReplacement=False, fraction=p, seed=seed)
-    return (rows.groupBy("amenity").agg(F.count(F.lit(1)).alias("_n"))
-            .select("amenity", F.round(F.col("_n") / F.lit(p)).cast("bigint")
-                    .alias("rarity_estimate"))
+    return (points.groupBy("amenity").agg(F.count(F.lit(1)).alias("rarity_estimate"))
             .orderBy(F.desc("rarity_estimate"), F.asc_nulls_last("amenity")))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -438,8 +439,20 @@ def score_city_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def models_dir(spark: SparkSession, folder: str) -> str:
-    """Folder of the stored city models for ``folder``'s inputs."""
-    return output_dir(spark, folder, "city_models")
+    """Folder of the city models fitted on ``folder``'s present input files.
+
+    Its name holds a digest of their names, sizes and times, so changed inputs
+    never get models fitted on earlier ones.
+    """
+    files = []
+    for table in ("amenity_points", "geocode_responses"):
+        meta = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files.append(meta.groupBy(*meta.columns).count())
+    digest = files[0].union(files[1]).agg(F.sum(
+        F.xxhash64("file_path", "file_size", "file_modification_time", "count")
+        .cast("decimal(38,0)")).cast("string")).first()[0]
+    return output_dir(spark, folder, f"city_models/{digest}")
 
 
 def train_city_ensemble(spark: SparkSession, folder: str) -> DataFrame:
@@ -467,8 +480,9 @@ def stored_models(spark: SparkSession, folder: str) -> "classify.CityModels":
         models = classify.CityModels.load(spark, path)
         if set(classify.MEMBERS) <= set(models.stored_members()):
             return models
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
     rows = labelled_rows(spark, folder)
     classify.CityModels.fit(_train_rows(rows)).save(path)
     return classify.CityModels.load(spark, path)

@@ -62,7 +62,8 @@ def _write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 # Reading, only an unquoted empty field is null: the reader's null marker is
 # set to a character that never occurs in text, because otherwise a quoted
 # empty string would also equal the (empty) null marker.
-_CSV_READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": ""}
+# Quoted values may hold line breaks.
+_CSV_READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
 
 
 def _read_csv(spark: SparkSession, schema, paths: str | Iterable[str]) -> DataFrame:
@@ -132,6 +133,9 @@ def write_ranked_report(df: DataFrame, path: str) -> None:
                path)
 
 
+JPEG_GLOB = "*.{jpg,jpeg,JPG,JPEG}"
+
+
 def is_jpeg_name(path: Column) -> Column:
     """True when a path ends in .jpg, .jpeg, .JPG or .JPEG (exact case)."""
     cond = F.lit(False)
@@ -143,11 +147,11 @@ def is_jpeg_name(path: Column) -> Column:
 def read_photos(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """List a folder tree of photos and load the bytes of JPEG names only.
 
-    Spark's glob filter is case-sensitive and the wanted endings differ in
-    case, so the name test is a filter on the listed path; the binaryFile
-    source prunes ``content`` for files the filter drops.
+    Names are tested when the folder is listed, so the bytes of other files
+    are never read, however large they are.
     """
     listed = (spark.read.format("binaryFile")
               .option("recursiveFileLookup", str(recursive).lower())
+              .option("pathGlobFilter", JPEG_GLOB)
               .load(folder))
     return listed.where(is_jpeg_name(F.col("path")))

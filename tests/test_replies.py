@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from geoharbor.functions.replies import reply_city
 from geoharbor.operators import geocode
 
 
@@ -29,3 +32,11 @@ def test_reply_outcomes_and_cities(spark):
     cities = {r.request_id: r.city for r in geocode.parse_replies(df).collect()}
     for i, (_, _, outcome, city) in enumerate(bodies):
         assert (outcomes[i], cities[i]) == (outcome, city), bodies[i]
+
+
+def test_text_after_the_value_is_not_json(spark):
+    bodies = ['{"results":[{"city":"X"}]} {"a":1}', '{"results":[{"city":"X"}]}}', "404 page not found",
+              "502 Bad Gateway", "", '{"results":[{"city":"X"}]}']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    found = [r[0] for r in rows.select(reply_city(F.lit(200), F.col("body"))).collect()]
+    assert found == ["unknown"] * 5 + ["X"]

@@ -47,3 +47,12 @@ def test_incremental_equals_full_rebuild_and_ignores_repeats(spark, scratch_dir,
     store.apply(first, replies, "early")
     final = store.apply(rest, replies, "late").collect()
     assert_same_rows(final, enrich.enrich(points, replies).collect())
+
+
+def test_geocoded_csv_keeps_line_breaks(spark, scratch_dir):
+    from geoharbor.sources import files
+
+    rows = [(49.1, -123.0, "pub", "A\nB"), (49.2, -123.1, "bank", 'say "x"'), (49.3, -123.2, "atm", "")]
+    df = spark.createDataFrame(rows, files.GEOCODED)
+    files.write_geocoded(df, f"{scratch_dir}/geocoded")
+    assert sorted(map(tuple, files.read_geocoded(spark, f"{scratch_dir}/geocoded").collect())) == rows
