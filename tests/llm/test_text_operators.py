@@ -100,11 +100,14 @@ def test_passages_go_exactly_where_an_earlier_document_has_them(spark):
     assert kept[0].text is None
 
 
-def test_shingle_join_finds_every_similar_pair(spark):
+@pytest.mark.parametrize("groups, copies, block", [(12, (0, 0, 1, 2, 4, 8, 12), 1 << 16), (2, [*range(12)] * 6, 3000)])
+def test_shingle_join_finds_every_similar_pair(spark, monkeypatch, groups, copies, block):
+    monkeypatch.setattr(shingle_join, "BLOCK", block)  # the small one spreads a group over many blocks
+    monkeypatch.setattr(shingle_join, "SETTLED", 5)
     texts = [*ODD, "one two three", "ONE two\nthree"]
-    for _ in range(12):
-        base = text(int(RNG.integers(6, 300))).split(" ")
-        for edits in (0, 0, 1, 2, 4, 8, 12):
+    for _ in range(groups):
+        base = text(int(RNG.integers(100, 200) if len(copies) > 9 else RNG.integers(6, 300))).split(" ")
+        for edits in copies:
             own = list(base)
             for at in RNG.integers(0, len(own), edits):
                 own[at] = str(RNG.choice(VOCABULARY))
