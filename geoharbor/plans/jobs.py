@@ -209,17 +209,14 @@ def amenity_spelling_audit(spark: SparkSession, folder: str) -> DataFrame:
 def validate_poi_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine raw rows that break the declared schema.
 
-    One scan writes both tables, partitioned by destination: passing rows
-    unchanged under ``table=clean`` and failing rows with their reason under
-    ``table=quarantine``. Prints the count per reason and returns the
-    failing rows.
+    Writes two tables: passing rows unchanged to ``clean`` and failing rows with their
+    reason to ``quarantine``. Prints the count per reason and returns the failing rows.
     """
-    checked = quality.with_violation(tables.amenity_points(spark, folder))
+    clean, failing = quality.split_valid_points(tables.amenity_points(spark, folder))
     root = output_dir(spark, folder, "validated_points")
-    (checked.withColumn("table", F.when(F.col("reason").isNull(), "clean")
-                        .otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("table").parquet(root))
-    stored = spark.read.parquet(root).where(F.col("table") == "quarantine").drop("table")
+    clean.write.mode("overwrite").parquet(f"{root}/clean")
+    failing.write.mode("overwrite").parquet(f"{root}/quarantine")
+    stored = spark.read.schema(failing.schema).parquet(f"{root}/quarantine")
     for row in stored.groupBy("reason").count().orderBy("reason").collect():
         print(f"{row['reason']}: {row['count']}")
     return stored.select("lat", "lon", "timestamp", "amenity", "name", "reason")
