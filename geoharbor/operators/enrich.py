@@ -7,10 +7,9 @@
 Both measures are small aggregates (one row per kept amenity, one per city)
 joined back to the rows. Rarity is restricted to the kept amenities before
 the join, so it has at most ``len(amenities)`` rows and is broadcast. The
-city counts are left to adaptive execution, which broadcasts them once their
-measured size is below the broadcast threshold and otherwise falls back to a
-sort-merge join with skew splitting; a window count over ``city`` would put
-the largest city (over a quarter of the rows) into one task.
+city counts are computed first and broadcast up to ``MOST_BROADCAST_CITIES``
+rows, so the analysis rows are not shuffled by city, of which the largest holds
+over a quarter of them. Beyond that the join shuffles and splits skewed cities.
 """
 
 from __future__ import annotations
@@ -21,8 +20,10 @@ from pyspark.sql import functions as F
 from geoharbor.functions.constants import KEPT_AMENITIES, UNKNOWN
 from geoharbor.operators.geocode import kept_points, label_points
 from geoharbor.operators.repeat import repeat_rows
+from geoharbor.session import materialize
 
 ENRICHED_COLUMNS = ("lat", "lon", "city", "rarity", "amenity", "popularity")
+MOST_BROADCAST_CITIES = 100_000
 
 
 def amenity_rarity(points: DataFrame, amenities=None) -> DataFrame:
@@ -49,7 +50,9 @@ def attach_measures(labelled: DataFrame, points: DataFrame,
     count than re-deriving ``labelled``.
     """
     rarity = amenity_rarity(points, amenities)
-    popularity = city_popularity(labelled) if popularity is None else popularity
+    popularity = materialize(city_popularity(labelled) if popularity is None else popularity)
+    if popularity.count() <= MOST_BROADCAST_CITIES:
+        popularity = F.broadcast(popularity)
     return (labelled
             .join(popularity, "city", "inner")
             .join(F.broadcast(rarity), "amenity", "inner")
@@ -80,15 +83,6 @@ def enrich(points: DataFrame, responses: DataFrame, amenities=KEPT_AMENITIES) ->
     return attach_measures(labelled, points, amenities, popularity)
 
 
-def enrich_from_cities(points: DataFrame, cities: DataFrame,
-                       amenities=KEPT_AMENITIES) -> DataFrame:
-    """The analysis table from any point-to-city lookup ``(lat, lon, city)``
-    holding one row per point; ``'unknown'`` rows are dropped."""
-    kept = kept_points(points, amenities).select("lat", "lon", "amenity")
-    labelled = kept.join(cities.where(F.col("city") != UNKNOWN), ["lat", "lon"], "inner")
-    return attach_measures(labelled, points, amenities)
-
-
 def enrich_fanout(points: DataFrame, responses: DataFrame,
                   amenities=KEPT_AMENITIES) -> DataFrame:
     """The analysis table as two plain coordinate joins produce it.
@@ -110,26 +104,3 @@ def enrich_fanout(points: DataFrame, responses: DataFrame,
                 .join(popularity, "city", "inner")
                 .join(F.broadcast(rarity), "amenity", "inner"))
     return repeat_rows(measured.select(*ENRICHED_COLUMNS, "k"), copies).select(*ENRICHED_COLUMNS)
-
-
-def attach_rarity(rows: DataFrame, rarity: DataFrame) -> DataFrame:
-    """Rows with their amenity's rarity; ``rarity`` is bounded by the kept list."""
-    return rows.join(F.broadcast(rarity), "amenity", "inner")
-
-
-def join_geocoded(points: DataFrame, geocoded: DataFrame) -> DataFrame:
-    """Point rows that have a geocoded row for their (lat, lon, amenity);
-    the geocoded side is reduced to one row per key first, so rows are never
-    multiplied."""
-    one = geocoded.groupBy("lat", "lon", "amenity").agg(F.min("city").alias("city"))
-    return points.join(one, ["lat", "lon", "amenity"], "inner")
-
-
-def attach_popularity(rows: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Rows with their city's popularity (a small per-city aggregate)."""
-    return rows.join(popularity, "city", "inner")
-
-
-def project_enriched(df: DataFrame) -> DataFrame:
-    """The analysis columns in their fixed order."""
-    return df.select(*ENRICHED_COLUMNS)

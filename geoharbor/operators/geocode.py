@@ -28,25 +28,6 @@ def kept_points(points: DataFrame, amenities=KEPT_AMENITIES) -> DataFrame:
     )
 
 
-filter_allowlist = kept_points
-
-
-def project_points(points: DataFrame) -> DataFrame:
-    """(lat, lon, amenity): the columns the city jobs use."""
-    return points.select("lat", "lon", "amenity")
-
-
-def drop_unknown_city(df: DataFrame) -> DataFrame:
-    """Rows with a known city ('unknown' and null dropped)."""
-    return df.where(F.col("city") != UNKNOWN)
-
-
-def attach_city(points: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Point rows joined to a one-row-per-point (lat, lon, city) lookup on
-    the bit-equal coordinates; rows without a known city are dropped."""
-    return points.join(drop_unknown_city(lookup), ["lat", "lon"], "inner")
-
-
 def filter_amenity(points: DataFrame, amenity: str) -> DataFrame:
     """Rows whose amenity equals ``amenity`` exactly (case and spaces matter)."""
     return points.where(F.col("amenity") == F.lit(amenity))
@@ -135,9 +116,6 @@ def geocode_allowlist(points: DataFrame, responses: DataFrame,
     return label_points(kept, responses).select("lat", "lon", "amenity", "city")
 
 
-geocode_amenities = geocode_allowlist
-
-
 def geocode_one_amenity(points: DataFrame, responses: DataFrame, amenity: str) -> DataFrame:
     """One amenity's labelled points, joined back on coordinates as a
     single-amenity geocoding run does: k rows at one place give k*k rows.

@@ -13,16 +13,6 @@ from geoharbor.functions.constants import KEPT_AMENITIES, PLOT_CITY_SERIES, POPU
 from geoharbor.functions.webmap import cell_xy, tile_xy
 
 
-def filter_popular(enriched: DataFrame, threshold: int = POPULARITY_THRESHOLD) -> DataFrame:
-    """Rows whose city has more than ``threshold`` analysis rows."""
-    return enriched.where(F.col("popularity") > threshold)
-
-
-def filter_cities(df: DataFrame, cities) -> DataFrame:
-    """Rows whose city is one of ``cities`` (exact spelling)."""
-    return df.where(F.col("city").isin(list(cities)))
-
-
 def city_series(enriched: DataFrame, threshold: int = POPULARITY_THRESHOLD,
                 spellings=PLOT_CITY_SERIES) -> DataFrame:
     """Rows of the per-city plot: popularity above ``threshold`` (per raw
@@ -92,7 +82,7 @@ def heat_pyramid(geocoded: DataFrame, min_zoom: int = 8, max_zoom: int = 14,
 
 
 def sample_marker_layer(geocoded: DataFrame, per_tile: int = 50, zoom: int = 11,
-                        seed: int = 42, rows_per_part: int = 1_000_000) -> DataFrame:
+                        seed: int = 42) -> DataFrame:
     """At most ``per_tile`` markers per amenity and tile, chosen at random.
 
     Each row gets a pseudo-random key from a seeded hash of its values, so a
@@ -100,24 +90,12 @@ def sample_marker_layer(geocoded: DataFrame, per_tile: int = 50, zoom: int = 11,
     with the smallest keys in their (amenity, tile). Repeated rows share a
     key and are interchangeable, so the pick is a sub-multiset of the tile.
 
-    A crowded tile must not land in one task: tiles are counted first (a
-    small table, one row per tile), each tile is cut by the key into enough
-    parts that no part exceeds ``rows_per_part`` rows, every part keeps its
-    own smallest ``per_tile`` (a superset of the final pick), and only those
-    candidates are ranked per tile.
+    Spark applies the rank limit in every task before the shuffle (for limits
+    up to ``spark.sql.optimizer.windowGroupLimitThreshold``), so a crowded tile
+    sends at most ``per_tile`` rows per task.
     """
-    markers = marker_layer(geocoded, zoom)
-    tile = ["amenity", "tile_x", "tile_y"]
-    sizes = markers.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_part)))
     key = F.xxhash64(F.lit(seed), "amenity", "lat", "lon")
-    keyed = (markers.join(sizes, tile, "inner")
-             .withColumn("_key", key)
-             .withColumn("_part", F.pmod(F.col("_key"), parts)))
-    first = (keyed.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*tile, "_part").orderBy("_key")))
-        .where(F.col("_r") <= per_tile))
-    return (first.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*tile).orderBy("_key")))
-        .where(F.col("_r") <= per_tile)
-        .select("amenity", "zoom", "tile_x", "tile_y", "lat", "lon"))
+    rank = F.row_number().over(Window.partitionBy("amenity", "tile_x", "tile_y").orderBy("_key"))
+    return (marker_layer(geocoded, zoom).withColumn("_key", key)
+            .withColumn("_rank", rank).where(F.col("_rank") <= per_tile)
+            .select("amenity", "zoom", "tile_x", "tile_y", "lat", "lon"))

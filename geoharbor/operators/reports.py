@@ -34,17 +34,6 @@ def alias_series(city, aliases: dict[str, str] = CITY_ALIASES):
     return F.coalesce(F.try_element_at(mapping, city), city)
 
 
-def merge_city_aliases(df: DataFrame, aliases: dict[str, str] = CITY_ALIASES) -> DataFrame:
-    """Adds ``series``: the merged city name of each row's city."""
-    return df.withColumn("series", alias_series(F.col("city"), aliases))
-
-
-def union_geocoded(dfs) -> DataFrame:
-    """UNION ALL of geocoded tables (repeats kept)."""
-    from functools import reduce
-    return reduce(DataFrame.unionByName, list(dfs))
-
-
 def merged_city_report(enriched: DataFrame, aliases: dict[str, str] = CITY_ALIASES) -> DataFrame:
     """(series, popularity) after merging alias spellings, most first."""
     return rank_cities(

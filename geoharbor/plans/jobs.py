@@ -11,7 +11,7 @@ import hashlib
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES
@@ -123,14 +123,14 @@ def enrich_points_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def amenity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per amenity value, most first; written as one CSV file."""
-    report = reports.rank_amenities(tables.amenity_points(spark, folder))
+    report = materialize(reports.rank_amenities(tables.amenity_points(spark, folder)))
     files.write_ranked_report(report, output_dir(spark, folder, "amenity_count"))
     return report
 
 
 def city_report(spark: SparkSession, folder: str) -> DataFrame:
     """Analysis rows per city, most first; written as one CSV file."""
-    report = reports.rank_cities(analysis_table(spark, folder))
+    report = materialize(reports.rank_cities(analysis_table(spark, folder)))
     files.write_ranked_report(report, output_dir(spark, folder, "all_cities"))
     return report
 
@@ -285,7 +285,7 @@ def enrich_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def boundary_city_report(spark: SparkSession, folder: str) -> DataFrame:
     """Analysis rows per boundary city, most first; written as one CSV file."""
-    report = reports.rank_cities(boundary_analysis_table(spark, folder))
+    report = materialize(reports.rank_cities(boundary_analysis_table(spark, folder)))
     files.write_ranked_report(report, output_dir(spark, folder, "boundary_cities"))
     return report
 
@@ -345,17 +345,16 @@ def photo_nearest_pois(spark: SparkSession, folder: str, k: int = 3) -> DataFram
                        "distance")
 
 
-def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
-    """JPEG files below a folder tree: path below the folder, length, bytes."""
-    listed = files.read_photos(spark, photo_folder)
-    root = photo_folder.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _regex_escape(root.lstrip("/")), "")
-    return listed.select(rel.alias("rel_path"), "length", "content")
+def path_below(folder: str) -> Column:
+    """A file's ``path`` without the folder that was listed."""
+    root = re.escape(folder.rstrip("/").lstrip("/") + "/")
+    return F.regexp_replace(F.col("path"), f"^.*?{root}", "")
 
 
-def _regex_escape(text: str) -> str:
-    """Regular-expression text matching ``text`` literally."""
-    return re.escape(text)
+def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
+    """JPEG files below a folder tree: path below the folder, length, bytes."""
+    return files.read_photos(spark, photo_folder).select(
+        path_below(photo_folder).alias("rel_path"), "length", "content")
 
 
 # ------------------------------------------------------------ city models
@@ -495,6 +494,21 @@ def fill_unknown_cities(spark: SparkSession, folder: str) -> DataFrame:
     return classify.with_vote(models.predict(unknown)).select("lat", "lon", "predicted_city")
 
 
+def with_predicted_city(located: DataFrame, models: "classify.CityModels") -> DataFrame:
+    """Located photos with the voted city of those that have a position."""
+    located = materialize(located)
+    votes = classify.with_vote(models.predict(located.where(F.col("status") == "ok")))
+    return located.join(votes.select("lat", "lon", "predicted_city"), ["lat", "lon"], "left")
+
+
+def with_vote_scores(photos: DataFrame, rows: DataFrame, models: "classify.CityModels") -> DataFrame:
+    """Every photo row with the vote's accuracy on training and validation rows."""
+    votes = materialize(classify.with_vote(models.predict(rows)))
+    score = {r["split"]: r["accuracy"] for r in classify.accuracy_by_split(rows, votes).collect()}
+    return photos.select("*", F.lit(score.get("train")).cast("double").alias("train_score"),
+                         F.lit(score.get("valid")).cast("double").alias("valid_score"))
+
+
 def predict_photo_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Locate every photo and predict its city with the city vote, fitted
     once on the analysis table (the stored models of this input folder,
@@ -502,27 +516,26 @@ def predict_photo_cities(spark: SparkSession, folder: str) -> DataFrame:
     accuracy on every row."""
     rows = labelled_rows(spark, folder).persist()
     models = stored_models(spark, folder)
-    scores = classify.accuracy_by_split(
-        rows, materialize(classify.with_vote(models.predict(rows)))).collect()
-    score = {r["split"]: r["accuracy"] for r in scores}
-    located = materialize(locate_photos(spark, folder))
-    ok = located.where(F.col("status") == "ok")
-    votes = classify.with_vote(models.predict(ok)).select("lat", "lon", "predicted_city")
-    return (located.join(votes, ["lat", "lon"], "left")
-            .select("path", "taken_at", "lat", "lon", "status",
-                    F.when(F.col("status") == "ok", F.col("predicted_city"))
-                    .alias("predicted_city"),
-                    F.lit(score.get("train")).cast("double").alias("train_score"),
-                    F.lit(score.get("valid")).cast("double").alias("valid_score")))
+    photos = with_predicted_city(locate_photos(spark, folder), models)
+    return with_vote_scores(photos.select("path", "taken_at", "lat", "lon", "status", "predicted_city"), rows, models)
 
 
 def photos_per_predicted_city(spark: SparkSession, folder: str) -> DataFrame:
     """Located photos per predicted city."""
-    preds = predict_photo_cities(spark, folder)
-    return (preds.where(F.col("status") == "ok").groupBy("predicted_city")
+    photos = with_predicted_city(locate_photos(spark, folder), stored_models(spark, folder))
+    return (photos.where(F.col("status") == "ok").groupBy("predicted_city")
             .agg(F.count(F.lit(1)).alias("photos")))
 
 
+def photo_trips(spark: SparkSession, folder: str, gap_hours: int = 24,
+                root: str = "file:/data/photos/") -> DataFrame:
+    """Each camera's photos split into trips by capture time, with the cities
+    visited; a camera's photos lie in its own folder below ``root``."""
+    photos = materialize(locate_photos(spark, folder).where("taken_at is not null"))
+    cities = boundaries_ops.attach_boundary_city(photos, tables.city_boundaries(spark, folder))
+    return photos_ops.trips(cities, root, gap_hours)
+
+
 # ----------------------------------------------------------------- streams
 
 def _stream_dirs(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -66,12 +65,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     root = spark.conf.get("geoharbor.output.dir", None)
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/geoharbor"
-    path = "/".join([root.rstrip("/"), *parts])
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return "/".join([root.rstrip("/"), *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:

@@ -42,9 +42,6 @@ def read_points_json(spark: SparkSession, paths: str | Iterable[str]) -> DataFra
             .json(_as_list(paths)))
 
 
-read_pois = read_points_json
-
-
 def write_points_json(df: DataFrame, path: str, compression: str = "gzip") -> None:
     """Points as JSON lines, null fields omitted, timestamps as ISO-8601 UTC."""
     (df.write.mode("overwrite")
