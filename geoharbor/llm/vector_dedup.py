@@ -15,20 +15,15 @@ SAMPLE = 20_000
 ROWS_PER_CELL = 1000
 MOST_CELLS = 2048
 BLOCK = 1024
-#: How far, in standard deviations of a random step of the linking distance, a vector may lie
-#: from a neighbouring cell and still be compared there. Four lose about 3 in 100,000 links
-#: between cells.
-REACH = 4.0
 
 
 def cells_of(rows: np.ndarray, middle: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, cell and whether it is the row's own: the nearest cell, and every lower-numbered
-    cell whose border is within reach of the least linking cosine."""
+    cell whose border is no farther than two vectors of the least linking cosine are apart."""
     near = rows @ middle.T
     home = near.argmax(1)
     apart = np.sqrt(np.maximum(2 - 2 * middle @ middle.T, 1e-12))
-    reach = REACH * np.sqrt((2 - 2 * least) / rows.shape[1])
-    reach = min(reach, np.sqrt(2 - 2 * least))  # beyond this distance no vector can link
+    reach = np.sqrt(max(2 - 2 * least, 0)) + 1e-6  # beyond this distance no vector can link
     close = near[np.arange(len(rows)), home][:, None] - near <= reach * apart[home]
     close &= np.arange(len(middle)) < home[:, None]
     close[np.arange(len(rows)), home] = True

@@ -3,6 +3,7 @@
 import numpy as np
 
 from geoharbor.llm import vector_dedup, vector_search
+from geoharbor.llm import vectors as vec
 
 
 def table(spark):
@@ -29,6 +30,17 @@ def test_near_duplicates_within_labels(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2000, 2005))
 
 
+def test_cells_keep_every_link_of_vectors_near_a_subspace():
+    rng = np.random.default_rng(8)
+    rows = vec.unit(rng.normal(size=(3000, 4)) @ rng.normal(size=(4, 64)) + rng.normal(0, 0.05, (3000, 64)))
+    row, cell, own = vector_dedup.cells_of(rows, vec.centres(rows, 13), 0.93)
+    member, home = np.zeros((3000, 13), bool), np.zeros(3000, int)
+    member[row, cell], home[row[own]] = True, cell[own]
+    a, b = np.nonzero(np.triu(rows @ rows.T >= 0.93, 1))
+    assert (home[a] != home[b]).sum() > 1000
+    assert (member[a, home[b]] | member[b, home[a]]).all()
+
+
 def test_search_recall_and_order(spark):
     vectors, rows = table(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
