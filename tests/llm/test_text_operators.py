@@ -135,6 +135,57 @@ def test_fuzzy_lines_keep_their_first_occurrence(spark):
     assert rows[2].text == texts[2] and rows[3].text == texts[3].split("\n")[1] and rows[0].text is None
 
 
+def changed(line, n):
+    """The line with ``n`` letters replaced by one that no other line has."""
+    letters = list(line)
+    for at in RNG.choice(len(letters), n, replace=False).tolist():
+        letters[at] = "q"
+    return "".join(letters)
+
+
+def test_a_tenth_of_the_letters_may_differ(spark):
+    # Made-up lines, some with made-up typing errors.
+    short = ["invoice 1041", "see page ten", *(text(n)[:49].strip() for n in range(4, 30))]
+    short = [x for x in short if len(x) > 9]
+    near = ["invoice 1042", "see page tan", *(changed(x, len(x) // 10) for x in short[2:])]
+    long = [text(n) for n in range(20, 60)]
+    near += [changed(x, len(x) // 10) for x in long]
+    rows = line_dedup.remove_repeated_lines(table(spark, [*short, *long, *near, "cat 1", "cat 2"])).orderBy("doc_id").collect()
+    removed = [r.n_removed for r in rows]
+    assert removed[:len(near)] == [0] * len(near) and removed[-2:] == [0, 0]
+    assert removed[len(near):-2][:len(short)] == [1] * len(short)
+    # long lines meet on a sample of their runs, which misses a few
+    assert np.mean(removed[len(near):-2][len(short):]) >= 0.9
+
+
+def test_every_alike_line_of_a_template_is_found(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK", 20)
+    template, texts = text(60).split(" "), []
+    for _ in range(50):
+        own = list(template)
+        for at in RNG.choice(60, 6, replace=False).tolist():
+            own[at] = VOCABULARY[RNG.integers(900)]
+        texts.append(" ".join(own))
+    root = list(range(50))
+    for i in range(50):
+        for j in range(i):
+            most = max(len(texts[i]), len(texts[j])) // 10
+            if root[i] != root[j] and edits(texts[i], texts[j]) <= most:
+                low, high = sorted((root[i], root[j]))
+                root = [low if r == high else r for r in root]
+    rows = line_dedup.remove_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r.n_removed for r in rows] == [int(r != i) for i, r in enumerate(root)]
+
+
+def edits(a, b):
+    row = np.arange(len(b) + 1)
+    other = np.array(list(b))
+    for i, letter in enumerate(a, 1):
+        best = np.minimum(row[1:] + 1, row[:-1] + (other != letter))
+        row = np.minimum.accumulate(np.concatenate([[i], best]) - np.arange(len(b) + 1)) + np.arange(len(b) + 1)
+    return row[-1]
+
+
 def test_language_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language_id.identify(docs, language_id.train(docs)).join(docs.select("doc_id", "lang"), "doc_id").where("held_out").collect()
