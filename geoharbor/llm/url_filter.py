@@ -131,7 +131,8 @@ def judge(pages: DataFrame, url: str = "url", rules=RULES) -> DataFrame:
     rows = rows.select("*", name.alias("rule"), says.alias("verdict"), (F.pmod(F.xxhash64("_url"), F.lit(5)) == 0).alias("_held"))
 
     known = with_grams(rows.where("verdict is not null and not _held").select("_url", "verdict"), "_url")
-    counts = known.select(F.explode("grams").alias("gram"), "verdict").groupBy("gram").agg(
+    # A plain explode would add a filter that works out every gram's address anew.
+    counts = known.select(F.explode_outer("grams").alias("gram"), "verdict").where("gram is not null").groupBy("gram").agg(
         *(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block")))
     ratios = stored(log_ratios(stored(counts, "url_grams")), "url_ratios")
 
