@@ -316,6 +316,62 @@ FROM boundary_city b LEFT JOIN latest l ON b.lat = l.lat AND b.lon = l.lon
 GROUP BY ALL
 """
 
+# Great-circle distance in km on a sphere of radius 6371 km.
+KM_MACRO_SQL = """
+12742 * asin(sqrt(least(1, sin(radians({b}.lat - {a}.lat) / 2) ** 2
+  + cos(radians({a}.lat)) * cos(radians({b}.lat)) * sin(radians({b}.lon - {a}.lon) / 2) ** 2)))
+"""
+
+ACCESS_REPORT_SQL = POINT_BOUNDARY_CITY_SQL.replace("SELECT * FROM boundary_city", "") + f"""
+, kinds AS (SELECT DISTINCT lat, lon, amenity FROM amenity_points
+            WHERE amenity IN ({KEPT_LIST_SQL}) AND lat IS NOT NULL AND lon IS NOT NULL),
+near AS (
+  SELECT p.lat, p.lon, p.city, k.amenity, min({KM_MACRO_SQL.format(a='p', b='k')}) AS km
+  FROM boundary_city p, kinds k WHERE p.city <> 'unknown' GROUP BY ALL
+)
+SELECT city, amenity, count(*) AS places, avg(km) AS mean_km, max(km) AS max_km FROM near GROUP BY ALL
+"""
+
+NEAREST_CITY_SQL = ANALYSIS_CTES_SQL.rstrip() + """
+, pts AS (SELECT DISTINCT lat, lon FROM kept),
+""" + BOUNDARY_CTES_SQL + """
+, outside AS (
+  SELECT b.lat, b.lon FROM boundary_city b LEFT JOIN latest l ON b.lat = l.lat AND b.lon = l.lon
+  WHERE b.city = 'unknown' AND coalesce(l.city, 'unknown') = 'unknown'
+), along AS (
+  SELECT p.lat, p.lon, e.city, y1, x1, y2 - y1 AS dy, x2 - x1 AS dx,
+    greatest(0, least(1, coalesce(((p.lat - y1) * (y2 - y1) + (p.lon - x1) * (x2 - x1))
+      / nullif((y2 - y1) ** 2 + (x2 - x1) ** 2, 0), 0))) AS t
+  FROM outside p, edges e
+), each_city AS (
+  SELECT lat, lon, city, min(sqrt((lat - y1 - t * dy) ** 2 + (lon - x1 - t * dx) ** 2)) AS d
+  FROM along GROUP BY lat, lon, city
+), least_d AS (SELECT lat, lon, min(d) AS distance FROM each_city GROUP BY lat, lon)
+SELECT c.lat, c.lon, min(c.city) AS nearest_city, any_value(m.distance) AS distance
+FROM each_city c JOIN least_d m ON c.lat = m.lat AND c.lon = m.lon
+WHERE c.d - m.distance < 1e-9 GROUP BY c.lat, c.lon
+"""
+
+CLUSTERS_SQL = f"""
+WITH RECURSIVE kept AS (
+  SELECT DISTINCT lat, lon, amenity FROM amenity_points
+  WHERE amenity IN ({KEPT_LIST_SQL}) AND lat IS NOT NULL AND lon IS NOT NULL
+), places AS (
+  SELECT row_number() OVER (ORDER BY lat, lon) AS id, * FROM (SELECT DISTINCT lat, lon FROM kept)
+), links AS (
+  SELECT a.id AS a, b.id AS b FROM places a JOIN places b
+  ON b.lat BETWEEN a.lat - 0.003 AND a.lat + 0.003 AND {KM_MACRO_SQL.format(a='a', b='b')} <= 0.25
+), reached AS (
+  SELECT id AS root, id FROM places UNION SELECT r.root, l.b FROM reached r JOIN links l ON r.id = l.a
+), member AS (SELECT id, min(root) AS root FROM reached GROUP BY id)
+SELECT f.lat AS first_lat, f.lon AS first_lon, count(DISTINCT p.id) AS points, count(DISTINCT k.amenity) AS amenities,
+  (SELECT avg(q.lat) FROM member n JOIN places q ON n.id = q.id WHERE n.root = f.id) AS mean_lat,
+  (SELECT avg(q.lon) FROM member n JOIN places q ON n.id = q.id WHERE n.root = f.id) AS mean_lon
+FROM member m JOIN places p ON m.id = p.id JOIN places f ON m.root = f.id
+JOIN kept k ON k.lat = p.lat AND k.lon = p.lon
+GROUP BY f.id, f.lat, f.lon HAVING count(DISTINCT p.id) >= 5
+"""
+
 
 # Train/validation side of each analysis row (hash of fixed-point coordinates).
 SPLIT_CTES_SQL = ANALYSIS_CTES_SQL + """
@@ -393,6 +449,9 @@ def all_sql() -> dict[str, str]:
         "enrich_by_boundaries": BOUNDARY_ANALYSIS_TABLE_SQL,
         "boundary_city_report": BOUNDARY_CITY_REPORT_SQL,
         "geocode_agreement_report": GEOCODE_AGREEMENT_SQL,
+        "amenity_access_report": ACCESS_REPORT_SQL,
+        "amenity_nearest_city_distance": NEAREST_CITY_SQL,
+        "amenity_clusters": CLUSTERS_SQL,
         "train_valid_split": SPLIT_ROWS_SQL,
         "city_features": CITY_FEATURES_SQL,
         "predict_naive_bayes": NAIVE_BAYES_PREDICTIONS_SQL,

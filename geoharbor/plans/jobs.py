@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES
-from geoharbor.operators import approx, enrich as enrich_ops, geocode, layers, quality, reports
+from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES, UNKNOWN
+from geoharbor.operators import access, approx, clusters, enrich as enrich_ops, geocode, layers, quality, reports
 from geoharbor.operators import boundaries as boundaries_ops
 from geoharbor.operators import classify
 from geoharbor.operators import knn as knn_ops
@@ -307,6 +307,28 @@ def validate_city_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return boundaries_ops.validate_boundaries(tables.city_boundaries(spark, folder))
 
 
+# ------------------------------------------------------------------ distances
+
+def amenity_clusters(spark: SparkSession, folder: str, radius_m: float = 250.0, min_points: int = 5) -> DataFrame:
+    """Local centres: groups of kept-amenity points joined by short walks, across city borders."""
+    return clusters.local_centres(geocode.kept_points(tables.amenity_points(spark, folder)), radius_m, min_points)
+
+
+def amenity_access_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per city and kept amenity: average and greatest distance from the city's places to the nearest one."""
+    places = reverse_geocode_points(spark, folder).where(F.col("city") != UNKNOWN)
+    return access.access_report(places, geocode.kept_points(tables.amenity_points(spark, folder)))
+
+
+def amenity_nearest_city_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance to the nearest city polygon for kept points that no reply and no polygon places."""
+    bounds = tables.city_boundaries(spark, folder)
+    kept = geocode.kept_points(tables.amenity_points(spark, folder)).select("lat", "lon").distinct()
+    unplaced = geocode.with_service_city(kept, tables.geocode_responses(spark, folder)).where(F.col("city") == UNKNOWN)
+    outside = boundaries_ops.attach_boundary_city(unplaced.select("lat", "lon"), bounds).where(F.col("city") == UNKNOWN)
+    return access.nearest_city(outside.select("lat", "lon"), bounds)
+
+
 # -------------------------------------------------------------------- photos
 
 def extract_photo_tags(spark: SparkSession, folder: str) -> DataFrame:
