@@ -14,16 +14,38 @@ from pyspark.sql import functions as F
 from geoharbor.functions.constants import UNKNOWN
 
 
+def _is_whole(parse, body: Column) -> Column:
+    """True when ``parse`` accepts all of the body as one value.
+
+    Parsers stop after the first complete value, so text after it would pass.
+    Only one whole value can stand both alone in a list and as the member of an
+    object, so the body must parse in both places.
+    """
+    listed = parse(F.concat(F.lit("["), body, F.lit("]")), "array<string>")
+    member = parse(F.concat(F.lit('{"v":'), body, F.lit("}")), "v string")
+    return listed.isNotNull() & member.isNotNull()
+
+
 def parsed_body(body: Column) -> Column:
     """The body as VARIANT, or null when it is missing or not JSON.
 
-    ``try_parse_json`` stops after the first complete value, so text after
-    it would pass. Only one whole value can stand both alone in a list and
-    as the member of an object, so the body must parse in both places.
+    VARIANT allows no key twice in one object. A body with repeated keys is
+    reduced to what is read from it: its results, its first place, or that
+    place's city, whichever no repeated key is left in.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    member = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
-    return F.when(listed.isNotNull() & member.isNotNull(), F.try_parse_json(body))
+    strict = F.when(_is_whole(lambda text, _: F.try_parse_json(text), body), F.try_parse_json(body))
+
+    def loose(text: Column, schema: str) -> Column:
+        value = F.from_json(text, schema)
+        return value["v"] if schema.startswith("v ") else value
+
+    def only(path: str, before: str, after: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit(before), F.get_json_object(body, path), F.lit(after)))
+
+    city = F.to_json(F.struct(F.get_json_object(body, "$.results[0].city").alias("city")))
+    reduced = F.coalesce(only("$.results", '{"results":', "}"), only("$.results[0]", '{"results":[', "]}"),
+                         F.try_parse_json(F.concat(F.lit('{"results":['), city, F.lit("]}"))))
+    return F.coalesce(strict, F.when(_is_whole(loose, body), F.when(F.get_json_object(body, "$.results").isNull(), F.try_parse_json(F.lit("{}"))).otherwise(reduced)))
 
 
 def reply_outcome(body: Column) -> Column:

@@ -6,7 +6,7 @@ long-form tables keyed by series, tile or cell, each in one scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoharbor.functions.constants import KEPT_AMENITIES, PLOT_CITY_SERIES, POPULARITY_THRESHOLD
@@ -50,6 +50,28 @@ def marker_layer(geocoded: DataFrame, zoom: int = 11) -> DataFrame:
                            tx.alias("tile_x"), ty.alias("tile_y"), "lat", "lon")
 
 
+def tile_order(tile_x: Column, tile_y: Column) -> Column:
+    """A tile's place on a curve that visits neighbouring tiles one after another: the bits of
+    both numbers in turn."""
+    def spread(number: Column) -> Column:
+        for shift, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                            (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            number = number.bitwiseOR(F.shiftleft(number, shift)).bitwiseAND(F.lit(mask))
+        return number
+    return spread(tile_x).bitwiseOR(F.shiftleft(spread(tile_y), 1))
+
+
+def write_marker_layer(markers: DataFrame, path: str, row_group_bytes: int = 4 * 1024 * 1024) -> None:
+    """Store markers as Parquet in tile order, so that a reader of few tiles skips nearly all of
+    it by the tile ranges kept for each row group.
+
+    Ranges are cut by tile, then position, so a crowded tile spreads over several files.
+    """
+    order = [tile_order(F.col("tile_x"), F.col("tile_y")), F.col("lat"), F.col("lon")]
+    (markers.repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("overwrite").option("parquet.block.size", row_group_bytes).parquet(path))
+
+
 def heat_layer(geocoded: DataFrame, zoom: int = 11, cell_px: int = 16) -> DataFrame:
     """Rows per amenity and ``cell_px``-pixel cell at ``zoom``, each row weighing 1."""
     cx, cy = cell_xy(F.col("lat"), F.col("lon"), zoom, cell_px)

@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, KEPT_AMENITIES, UNKNOWN
+from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, UNKNOWN
 from geoharbor.operators import access, approx, clusters, enrich as enrich_ops, geocode, layers, quality, reports
 from geoharbor.operators import boundaries as boundaries_ops
 from geoharbor.operators import classify
@@ -84,8 +84,9 @@ def geocode_allowlist(spark: SparkSession, folder: str) -> DataFrame:
     """All kept amenities labelled in one pass, one folder per amenity."""
     rows = geocode.geocode_allowlist(tables.amenity_points(spark, folder),
                                      tables.geocode_responses(spark, folder))
-    paths = files.write_geocoded_per_amenity(rows, output_dir(spark, folder, "geocoded"), KEPT_AMENITIES)
-    return files.read_geocoded(spark, paths)
+    path = output_dir(spark, folder, "geocoded")
+    files.write_geocoded_per_amenity(rows, path)
+    return files.read_geocoded(spark, path)
 
 
 def amenity_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,10 +256,9 @@ def boundary_geocoded_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def geocode_by_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """Label kept-amenity rows by boundary polygon; one folder per amenity."""
-    rows = boundary_geocoded_rows(spark, folder)
-    paths = files.write_geocoded_per_amenity(
-        rows, output_dir(spark, folder, "geocoded_by_boundaries"), KEPT_AMENITIES)
-    return files.read_geocoded(spark, paths)
+    path = output_dir(spark, folder, "geocoded_by_boundaries")
+    files.write_geocoded_per_amenity(boundary_geocoded_rows(spark, folder), path)
+    return files.read_geocoded(spark, path)
 
 
 def boundary_analysis_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -614,10 +614,9 @@ def stream_heat_layer(spark: SparkSession, folder: str) -> DataFrame:
 def load_geocoded_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the geocoded rows as one headerless CSV folder per amenity and
     read all folders back in one scan with the fixed geocoded schema."""
-    rows = geocoded_rows(spark, folder)
-    root = output_dir(spark, folder, "geocoded_csv")
-    paths = files.write_geocoded_per_amenity(rows, root, KEPT_AMENITIES)
-    return files.read_geocoded(spark, paths)
+    path = output_dir(spark, folder, "geocoded_csv")
+    files.write_geocoded_per_amenity(geocoded_rows(spark, folder), path)
+    return files.read_geocoded(spark, path)
 
 
 def load_enriched_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -653,8 +652,8 @@ def refresh_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
                         if df is None else df.count()))
 
     geocoded = geocoded_rows(spark, folder).persist()
-    paths = files.write_geocoded_per_amenity(geocoded, f"{root}/geocoded", KEPT_AMENITIES)
-    keep("geocoded", files.read_geocoded(spark, paths), f"{root}/geocoded")
+    files.write_geocoded_per_amenity(geocoded, f"{root}/geocoded")
+    keep("geocoded", files.read_geocoded(spark, f"{root}/geocoded"), f"{root}/geocoded")
     enriched_path = f"{root}/enriched"
     files.write_enriched(analysis_table(spark, folder), enriched_path)
     enriched = files.read_enriched(spark, enriched_path).persist()
@@ -667,11 +666,12 @@ def refresh_all_outputs(spark: SparkSession, folder: str) -> DataFrame:
     keep("all_cities", cities, f"{root}/all_cities")
     for name, df in (("city_series", layers.city_series(enriched)),
                      ("amenity_series", layers.amenity_series(enriched)),
-                     ("marker_layer", layers.marker_layer(geocoded)),
                      ("heat_layer", layers.heat_layer(geocoded)),
                      ("heat_pyramid", layers.heat_pyramid(geocoded))):
         df.write.mode("overwrite").parquet(f"{root}/{name}")
         keep(name, None, f"{root}/{name}")
+    layers.write_marker_layer(layers.marker_layer(geocoded), f"{root}/marker_layer")
+    keep("marker_layer", None, f"{root}/marker_layer")
     predictions = predict_photo_cities(spark, folder)
     predictions.write.mode("overwrite").parquet(f"{root}/photo_cities")
     keep("photo_cities", None, f"{root}/photo_cities")

@@ -59,8 +59,9 @@ def _write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 # Reading, only an unquoted empty field is null: the reader's null marker is
 # set to a character that never occurs in text, because otherwise a quoted
 # empty string would also equal the (empty) null marker.
-# Quoted values may hold line breaks.
-_CSV_READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true"}
+# Quoted values may hold line breaks; rows end in line feeds alone, so a
+# carriage return inside a value stays one.
+_CSV_READ_OPTIONS = {"nullValue": "\u0000", "emptyValue": "", "multiLine": "true", "lineSep": "\n"}
 
 
 def _read_csv(spark: SparkSession, schema, paths: str | Iterable[str]) -> DataFrame:
@@ -74,38 +75,28 @@ def write_geocoded(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_geocoded(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """Read geocoded CSV folders in one scan, columns bound by position.
+    """Read geocoded CSV folders, or a folder holding one for each amenity, in one scan,
+    columns bound by position.
 
     A folder that does not exist is an error, never an empty result.
     """
-    return _read_csv(spark, GEOCODED, paths)
+    return _read_csv(spark, GEOCODED, paths).select(*GEOCODED.fieldNames())
 
 
 def amenity_folder(root: str, amenity: str) -> str:
     """The geocoded folder of one amenity below ``root``."""
-    return f"{root.rstrip('/')}/{amenity}_data"
+    return f"{root.rstrip('/')}/folder={amenity}"
 
 
-def write_geocoded_per_amenity(df: DataFrame, root: str,
-                               amenities: Iterable[str]) -> list[str]:
-    """Write one headerless geocoded folder per amenity below ``root``.
+def write_geocoded_per_amenity(df: DataFrame, root: str) -> None:
+    """Replace ``root`` by one headerless geocoded folder for each amenity that has rows.
 
-    The rows are computed once and staged as Parquet partitioned by amenity
-    (one shuffle-free write); each amenity's folder is then written from its
-    own staged partition only (partition pruning). Every folder is replaced
-    whole, so a rerun after a stop gives the same folders.
+    One write does all folders. Rows are first brought together by amenity, in
+    pieces of about equal size, so neither many tiny files nor one huge file arise.
     """
-    spark = df.sparkSession
-    staged = f"{root.rstrip('/')}/_staged"
-    (df.select(*GEOCODED.fieldNames()).write.mode("overwrite")
-     .partitionBy("amenity").parquet(staged))
-    rows = spark.read.parquet(staged)
-    paths = []
-    for amenity in amenities:
-        path = amenity_folder(root, amenity)
-        write_geocoded(rows.where(F.col("amenity") == amenity), path)
-        paths.append(path)
-    return paths
+    rows = df.select(*GEOCODED.fieldNames()).hint("rebalance", "amenity")
+    (rows.withColumn("folder", F.col("amenity")).write.mode("overwrite")
+     .partitionBy("folder").options(**_CSV_OPTIONS).csv(root))
 
 
 def write_enriched(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -126,12 +126,14 @@ def test_csv_round_trips_keep_text_and_doubles(spark, scratch_dir):
     rows = [(49.123456789012345, -122.0000001, "bank", 'Quote "inside", comma'),
             (0.1 + 0.2, -0.0000001, "atm", "Pointe-Élise (Nord)"),
             (49.0, -123.0, "pub", ""), (49.5, -123.5, "pub", " padded "),
-            (49.6, -123.6, "pub", None)]
+            (49.6, -123.6, "pub", None), (49.7, -123.7, "pub", "Line\r"), (49.8, -123.8, "bank", "a\r\nb\nc")]
     df = spark.createDataFrame(rows, "lat double, lon double, amenity string, city string")
-    paths = files.write_geocoded_per_amenity(df, os.path.join(scratch_dir, "g"), ["bank", "atm", "pub"])
-    assert_same_rows(files.read_geocoded(spark, paths).collect(), rows, tol=0.0)
-    files.write_geocoded_per_amenity(df.where("amenity = 'pub'"), os.path.join(scratch_dir, "g"), ["pub"])
-    assert files.read_geocoded(spark, paths[2]).count() == 3
+    root = os.path.join(scratch_dir, "g")
+    files.write_geocoded_per_amenity(df, root)
+    assert_same_rows(files.read_geocoded(spark, root).collect(), rows, tol=0.0)
+    assert files.read_geocoded(spark, files.amenity_folder(root, "atm")).collect() == df.where("amenity = 'atm'").collect()
+    files.write_geocoded_per_amenity(df.where("amenity = 'pub'"), root)
+    assert files.read_geocoded(spark, [files.amenity_folder(root, "pub")]).count() == files.read_geocoded(spark, root).count() == 4
 
 
 def test_json_reader_tolerates_missing_fields_and_bad_lines(spark, scratch_dir):

@@ -40,3 +40,12 @@ def test_text_after_the_value_is_not_json(spark):
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     found = [r[0] for r in rows.select(reply_city(F.lit(200), F.col("body"))).collect()]
     assert found == ["unknown"] * 5 + ["X"]
+
+
+def test_repeated_keys_are_json(spark):
+    # Made-up bodies: a key occurs twice at the top, in a later place, in the first place.
+    found = {'{"results":[{"city":"X"}],"a":1,"a":2}': "X", '{"results":[{"city":"X"},{"b":1,"b":2}]}': "X",
+             '{"results":[{"city":"X","b":1,"b":2}]}': "X", '{"results":[{"city":5}],"a":1,"a":2}': "unknown",
+             '{"results":[{"city":"X"}],"a":1,"a":2': "unknown", '{"results":[{"city":"X"}],"a":1,"a":2} x': "unknown"}
+    rows = spark.createDataFrame([(b,) for b in found], "body string")
+    assert {r.body: r.city for r in rows.select("body", reply_city(F.lit(200), F.col("body")).alias("city")).collect()} == found
