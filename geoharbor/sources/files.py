@@ -6,8 +6,10 @@ one scan, so a folder per amenity is read as one relation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -143,3 +145,28 @@ def read_photos(spark: SparkSession, folder: str, recursive: bool = True) -> Dat
               .option("pathGlobFilter", JPEG_GLOB)
               .load(folder))
     return listed.where(is_jpeg_name(F.col("path")))
+
+
+def list_photos(spark: SparkSession, folder: str) -> DataFrame:
+    """Path, time and length of the JPEG names in a folder tree; no file is opened."""
+    return read_photos(spark, folder).select("path", "modificationTime", "length")
+
+
+def ranged_reader(path: str, length: int, ahead: int = 4096) -> Callable[[int, int], bytes]:
+    """A function ``read(position, size)`` over the file at ``path`` (a URI as Spark lists it).
+
+    Reads are rounded up to ``ahead`` bytes, so the headers at a file's start
+    cost one request. Any store that pyarrow knows can hold the file.
+    """
+    scheme, _, rest = path.partition(":")
+    store, name = fs.FileSystem.from_uri(f"{scheme}://{quote(rest[2:] if rest.startswith('//') else rest)}")
+    start, held = 0, b""
+
+    def read(position: int, size: int) -> bytes:
+        nonlocal start, held
+        if position < start or position + size > start + len(held):
+            with store.open_input_file(name) as file:
+                start, held = position, file.read_at(min(max(size, ahead), length - position), position)
+        return held[position - start:position - start + size]
+
+    return read
