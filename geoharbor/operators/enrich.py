@@ -74,13 +74,11 @@ def enrich(points: DataFrame, responses: DataFrame, amenities=KEPT_AMENITIES) ->
     """The analysis table from stored replies: one row per kept point row
     whose service city is known (repeats stay, never multiplied).
 
-    Popularity is counted from per-place row counts joined to the lookup,
-    so the second join sees one row per place rather than every row.
+    The rows are labelled once and stored, as both the table and its city
+    counts need them.
     """
     kept = kept_points(points, amenities).select("lat", "lon", "amenity")
-    labelled = label_points(kept, responses)
-    popularity = popularity_from_places(label_points(point_counts(kept), responses))
-    return attach_measures(labelled, points, amenities, popularity)
+    return attach_measures(materialize(label_points(kept, responses)), points, amenities)
 
 
 def enrich_fanout(points: DataFrame, responses: DataFrame,

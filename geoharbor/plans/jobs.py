@@ -382,8 +382,8 @@ def scan_photo_folder(spark: SparkSession, photo_folder: str) -> DataFrame:
 # ------------------------------------------------------------ city models
 
 def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Analysis rows with their train/validation side."""
-    return classify.split_rows(analysis_table(spark, folder))
+    """Analysis rows with their train/validation side, without the counts, which no model uses."""
+    return classify.split_rows(geocoded_rows(spark, folder))
 
 
 def train_valid_split(spark: SparkSession, folder: str) -> DataFrame:
