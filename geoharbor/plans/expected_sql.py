@@ -251,6 +251,25 @@ SELECT * FROM (
   FROM amenity_points) WHERE reason IS NOT NULL
 """
 
+REPAIRED_POINTS_SQL = """
+WITH area AS (
+  SELECT min(list_min(ring_lat)) AS s, max(list_max(ring_lat)) AS n,
+         min(list_min(ring_lon)) AS w, max(list_max(ring_lon)) AS e FROM city_boundaries
+), checked AS (
+  SELECT p.*, lat BETWEEN s AND n AND lon BETWEEN w AND e AS kept,
+         lon BETWEEN s AND n AND lat BETWEEN w AND e AS swapped,
+         list_distinct(list_filter(list_transform(string_split(amenity, ';'), lambda x: regexp_replace(
+           regexp_replace(lower(x), '^\\s+|\\s+$', '', 'g'), '\\s+', '_', 'g')), lambda x: x <> '')) AS parts
+  FROM amenity_points p, area
+), good AS (
+  SELECT CASE WHEN kept THEN lat ELSE lon END AS lat, CASE WHEN kept THEN lon ELSE lat END AS lon,
+         timestamp, unnest(parts) AS amenity, name, list_sort(map_entries(tags)) AS t
+  FROM checked WHERE kept OR swapped
+)
+SELECT lat, lon, timestamp, amenity, name, map_from_entries(t) AS tags, count(*) AS source_rows
+FROM good GROUP BY ALL
+"""
+
 
 # Boundary city of points: smallest city name among rings containing the
 # point (even-odd rule, edges included), 'unknown' when none does.
@@ -444,6 +463,7 @@ def all_sql() -> dict[str, str]:
         "duplicate_location_report": DUPLICATE_LOCATIONS_SQL,
         "amenity_spelling_audit": AMENITY_SPELLING_AUDIT_SQL,
         "validate_poi_records": QUARANTINED_POINTS_SQL,
+        "repair_poi_records": REPAIRED_POINTS_SQL,
         "reverse_geocode_points": POINT_BOUNDARY_CITY_SQL,
         "geocode_by_boundaries": BOUNDARY_GEOCODED_ROWS_SQL,
         "enrich_by_boundaries": BOUNDARY_ANALYSIS_TABLE_SQL,

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoharbor.functions.constants import DEFAULT_GEOCODER_URL, UNKNOWN
-from geoharbor.operators import access, approx, clusters, enrich as enrich_ops, geocode, layers, quality, reports
+from geoharbor.operators import access, approx, clusters, enrich as enrich_ops, geocode, layers, quality, repair, reports
 from geoharbor.operators import boundaries as boundaries_ops
 from geoharbor.operators import classify
 from geoharbor.operators import knn as knn_ops
@@ -223,6 +223,20 @@ def validate_poi_records(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("lat", "lon", "timestamp", "amenity", "name", "reason")
 
 
+def repair_poi_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Repair swapped coordinates, odd amenity spellings and repeated rows.
+
+    Writes the repaired rows as an extract that the other jobs can read
+    (``amenity_points.parquet`` in the output folder) and the rejected rows, unchanged with
+    their reason, beside it; returns the repaired rows with the raw rows behind each.
+    """
+    repaired, rejected = repair.repair_points(tables.amenity_points(spark, folder), tables.city_boundaries(spark, folder))
+    root = output_dir(spark, folder, "repaired_points")
+    repaired.write.mode("overwrite").parquet(f"{root}/amenity_points.parquet")
+    rejected.write.mode("overwrite").parquet(f"{root}/rejected")
+    return spark.read.schema(repaired.schema).parquet(f"{root}/amenity_points.parquet")
+
+
 # ------------------------------------------------------------- approximate
 
 def approx_amenity_report(spark: SparkSession, folder: str) -> DataFrame:
