@@ -66,6 +66,16 @@ def lists_for(query: np.ndarray, middle: np.ndarray, near: np.ndarray, ratio: fl
     return [i for i, d in far.items() if d <= ratio * best]
 
 
+def enough_lists(query: np.ndarray, lists: list[int], middle: np.ndarray, sizes: np.ndarray, least: int) -> list[int]:
+    """``lists``, and the next nearest ones until together they hold ``least`` rows or none is left.
+    ``sizes`` counts each row once, in its nearest list."""
+    if sizes[lists].sum() >= least:
+        return lists
+    rest = [i for i in np.argsort(distances(query[None], middle)[0], kind="stable").tolist() if i not in set(lists)]
+    short = int(np.searchsorted(sizes[lists].sum() + np.cumsum(sizes[rest]), least)) + 1
+    return lists + rest[:short]
+
+
 def pruning_ratio(rows: np.ndarray, middle: np.ndarray, k: int, aim: float, queries: int = 500) -> float:
     """The smallest ratio at which the lists taken hold ``aim`` of the sample's true neighbours."""
     asked = rows[:queries]
@@ -104,20 +114,27 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, aim: float = 0.97,
         return spark.createDataFrame([], out).select("query_id", F.lit(1).alias("rank"), id_column, "score")
     rows = vec.sample(distinct, SAMPLE)
     middle = vec.centres(rows, min(MOST_LISTS, 1 + total // ROWS_PER_LIST), balance=0.02)
-    index = spark.sparkContext.broadcast((middle, graph(middle), pruning_ratio(rows, middle, k, aim)))
+    centres = spark.sparkContext.broadcast(middle)
 
     def post(batches):
         for batch in batches:
             for at in range(0, len(batch), 2048):
                 part = batch.slice(at, 2048)
-                row, cell = postings(vec.unit(vec.matrix(part.column("vector"))), index.value[0])
+                row, cell = postings(vec.unit(vec.matrix(part.column("vector"))), centres.value)
                 taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell)], names=[*taken.schema.names, "list"])
+                first = np.diff(row, prepend=-1) > 0
+                yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(cell), pa.array(first)], names=[*taken.schema.names, "list", "first"])
+
+    kept = stored(distinct.select("ids", "vector", "id").mapInArrow(post, "ids array<long>, vector array<double>, id long, list long, first boolean"), "postings")
+    sizes = np.zeros(len(middle), int)
+    for row in kept.where("first").groupBy("list").agg(F.sum(F.size("ids")).alias("n")).collect():
+        sizes[row["list"]] = row["n"]
+    index = spark.sparkContext.broadcast((middle, graph(middle), pruning_ratio(rows, middle, k, aim)))
 
     def ask(batches):
         for batch in batches:
             unit = vec.unit(vec.matrix(batch.column("vector"))) if len(batch) else []
-            found = [lists_for(q, *index.value) for q in unit]
+            found = [enough_lists(q, lists_for(q, *index.value), index.value[0], sizes, k + 1) for q in unit]
             row = np.repeat(np.arange(len(found)), [len(x) for x in found])
             taken = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([*taken.columns, pa.array([i for x in found for i in x], pa.int64())],
@@ -139,6 +156,7 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, aim: float = 0.97,
             edge = np.partition(near, -want, 1)[:, -want]
             q, r = np.nonzero(near >= edge[:, None] - 1e-9)
             a, b = left[q + at], right[r]
+            a, b = (x / np.abs(x).max(1, keepdims=True) for x in (a, b))    # against squares that vanish or overflow
             score = np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
             times, first = count[r], np.searchsorted(owner, r)
             place = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
@@ -152,7 +170,6 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 5, aim: float = 0.97,
         best = rank < k
         return pa.table([q[best], r[best], score[best]], names=names)
 
-    kept = stored(distinct.select("ids", "vector", "id").mapInArrow(post, "ids array<long>, vector array<double>, id long, list long"), "postings")
     blocks = kept.groupBy("list").agg(F.ceil(F.count("*") / LIST_BLOCK).cast("int").alias("blocks"))
     held = kept.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     held = held.select("ids", "vector", "list", "block")

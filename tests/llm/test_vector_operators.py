@@ -58,6 +58,20 @@ def test_search_recall_and_order(spark):
     assert hits >= 0.9 * total and 2000 not in by
 
 
+def test_remote_queries_get_all_their_results_and_finite_scores(spark):
+    rng = np.random.default_rng(6)
+    rows = np.abs(rng.normal(size=(2500, 8))) + 1
+    rows[:3] = [[-1.0] * 7 + [x] for x in (-1, -1.01, -1.02)]    # far from all others
+    rows[3] = rows[4] * 1e-200
+    data = [(i, v.tolist()) for i, v in enumerate(rows)]
+    table = spark.createDataFrame(data, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table, table.where("vec_id < 4")).collect()
+    assert sorted((r.query_id, r.rank) for r in found) == [(q, k) for q in range(4) for k in range(1, 6)]
+    assert {r.vec_id for r in found if r.query_id == 0 and r.rank < 3} == {1, 2}
+    assert all(abs(r.score) <= 1 + 1e-12 for r in found)
+    assert abs(next(r.score for r in found if r.query_id == 3 and r.vec_id == 4) - 1) < 1e-12
+
+
 def test_empty_tables(spark):
     vectors = table(spark)[0].where("vec_id < 0")
     assert vector_search.nearest(vectors, vectors).count() == 0
