@@ -28,7 +28,8 @@ def test_plan_has_no_python_and_no_cartesian_product(spark, sf001, name):
 
 
 def test_kept_amenity_filter_reaches_the_scan(spark, sf001):
-    plan = _plan(jobs.analysis_table(spark, sf001))
+    assert "PushedFilters: [In(amenity" in _plan(jobs.analysis_table(spark, sf001))
+    plan = _plan(jobs.geocoded_rows(spark, sf001))    # what the analysis table stores before it counts
     assert "PushedFilters: [In(amenity" in plan
     assert "ReadSchema: struct<lat:double,lon:double,amenity:string>" in plan
 
