@@ -1,6 +1,7 @@
 """Vector operators against brute force on small tables with odd rows."""
 
 import numpy as np
+import pytest
 
 from geoharbor.llm import vector_dedup, vector_search
 from geoharbor.llm import vectors as vec
@@ -16,7 +17,10 @@ def table(spark):
     return spark.createDataFrame(data, "vec_id long, embedding array<double>, label int"), rows
 
 
-def test_near_duplicates_within_labels(spark):
+@pytest.mark.parametrize("block, cell", [(1024, 1000), (40, 60)])
+def test_near_duplicates_within_labels(spark, monkeypatch, block, cell):
+    monkeypatch.setattr(vector_dedup, "BLOCK", block)
+    monkeypatch.setattr(vector_dedup, "ROWS_PER_CELL", cell)
     vectors, rows = table(spark)
     unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
     linked = (unit @ unit.T >= 0.93) & (np.arange(1500)[:, None] % 3 == np.arange(1500) % 3)
@@ -33,12 +37,15 @@ def test_near_duplicates_within_labels(spark):
 def test_cells_keep_every_link_of_vectors_near_a_subspace():
     rng = np.random.default_rng(8)
     rows = vec.unit(rng.normal(size=(3000, 4)) @ rng.normal(size=(4, 64)) + rng.normal(0, 0.05, (3000, 64)))
-    row, cell, own = vector_dedup.cells_of(rows, vec.centres(rows, 13), 0.93)
-    member, home = np.zeros((3000, 13), bool), np.zeros(3000, int)
-    member[row, cell], home[row[own]] = True, cell[own]
     a, b = np.nonzero(np.triu(rows @ rows.T >= 0.93, 1))
-    assert (home[a] != home[b]).sum() > 1000
-    assert (member[a, home[b]] | member[b, home[a]]).all()
+    for nearest, least in ((None, 1), (8, 0.99)):
+        row, cell, own = vector_dedup.cells_of(rows, vec.centres(rows, 13), 0.93, nearest)
+        member, home = np.zeros((3000, 13), bool), np.zeros(3000, int)
+        member[row, cell], home[row[own]] = True, cell[own]
+        across = home[a] != home[b]
+        assert across.sum() > 1000
+        assert (member[a, home[b]] | member[b, home[a]])[across].mean() >= least
+        assert nearest is None or member.sum(1).max() <= nearest + 1
 
 
 def test_search_recall_and_order(spark):
