@@ -133,28 +133,28 @@ def train(docs: DataFrame, most: int = SAMPLE) -> LanguageModel | None:
     return fit(sorted(found, key=lambda x: (x[2], len(x[0]), x[0].tobytes()))) if found else None
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Add ``held_out``, ``lang_pred``, ``score`` and ``rejected`` to (``doc_id``, ``text``).
+def judge(texts: pa.Array, model: LanguageModel | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, calibrated score and rejection of each text.
 
     A null text or one without a letter has the language 'und', score 0, and is rejected.
     Without a model every text is 'und' with score 0 and only those are rejected.
     """
+    written = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    if model is None:
+        return np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), ~written
+    scores = model.scores(*subwords(texts))
+    best = np.where(written, scores.max(1), 0.0)
+    return np.where(written, np.array(model.languages, object)[scores.argmax(1)], UNKNOWN), best, best < 0.5
+
+
+def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """Add ``held_out``, ``lang_pred``, ``score`` and ``rejected`` (see ``judge``) to (``doc_id``, ``text``)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for rows in wh.slices(batch, "text"):
-                texts = rows.column("text")
-                written = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                if model is None:
-                    best, name = np.zeros(len(rows)), np.full(len(rows), UNKNOWN, object)
-                    rejected = ~written
-                else:
-                    scores = model.scores(*subwords(texts))
-                    best = np.where(written, scores.max(1), 0.0)
-                    name = np.where(written, np.array(model.languages, object)[scores.argmax(1)], UNKNOWN)
-                    rejected = best < 0.5
+                name, best, rejected = judge(rows.column("text"), shared.value)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("held_out"), pa.array(name, pa.string()), pa.array(best), pa.array(rejected)],
                                                  names=["doc_id", "held_out", "lang_pred", "score", "rejected"])
 
@@ -169,6 +169,12 @@ def identify_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents whose language the model does not reject."""
-    known = identify(docs, train(docs)).where("not rejected").select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
+    """The documents whose language the model does not reject, also those with a null or repeated id."""
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in wh.slices(batch, "text"):
+                yield rows.filter(pa.array(~judge(rows.column("text"), shared.value)[2]))
+
+    return docs.mapInArrow(keep, docs.schema)

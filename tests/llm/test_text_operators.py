@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from geoharbor.llm import byte_pairs, language_id, line_dedup, packing, passages, shingle_join, token_files, toxicity
@@ -194,6 +195,16 @@ def test_language_of_held_out_texts(spark, sf001):
     assert all(r.lang_pred == "und" and r.score == 0 and r.rejected for r in odd.values())
 
 
+def test_documents_in_a_known_language_stay_whatever_their_id(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    rejected = {r.doc_id for r in language_id.identify(docs, language_id.train(docs)).where("rejected").collect()}
+    twice = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    kept = language_id.keep_identified(twice)
+    assert kept.schema == docs.schema
+    assert kept.where("doc_id is not null").count() == docs.count() - len(rejected)
+    assert kept.where("doc_id is null").count() >= 0.95 * docs.count()
+
+
 def test_toxicity_learns_terms_and_their_pairs(spark):
     # Made-up rows: each of two words is harmless alone and toxic beside the other.
     rows = []
