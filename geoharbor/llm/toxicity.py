@@ -3,7 +3,8 @@
 Terms are words and the beginnings of words. Each has a weight of its own and a short vector;
 the product of two vectors weighs the two terms occurring together, so an insult next to the
 mention of a group can count for more than both alone. The machine is fitted on a bounded
-sample of labelled rows, over the terms whose share differs between toxic and other texts.
+sample of labelled rows, over the frequent terms, which may matter only beside another one, and
+the rarer ones whose share differs between toxic and other texts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from geoharbor.llm import wordhash as wh
 from geoharbor.llm.language_id import apart
 
 SAMPLE = 12_000
-#: Terms are chosen by a chi-squared test at this value (one in a thousand by chance).
+#: Terms in at least this share of the texts are kept; others are chosen by a chi-squared test
+#: at this value (one in a thousand by chance).
+FREQUENT = 0.2
 LEAST_CHI = 10.8
 BEGINNINGS = (4, 5)
 _OUTSIDE = np.ones(256, bool)
@@ -82,7 +85,7 @@ def fit(rows: list[tuple[np.ndarray, int]], size: int = 8, rounds: int = 20, rat
     n, share = len(rows), truth.mean()
     expected = count * share
     chi = (toxic - expected) ** 2 * n / np.maximum(expected * (1 - share) * (n - count), 1e-9)
-    chosen = (chi >= LEAST_CHI) & (count >= 2) & (count < n)
+    chosen = ((chi >= LEAST_CHI) | (count >= FREQUENT * n)) & (count >= 2) & (count < n)
     rng = np.random.default_rng(seed)
     machine = FactorizationMachine(every[chosen], np.zeros(int(chosen.sum())), rng.normal(0, 0.01, (int(chosen.sum()), size)))
     machine.bias = float(np.log((share + 1e-3) / (1 - share + 1e-3)))

@@ -217,6 +217,17 @@ def test_toxicity_learns_terms_and_their_pairs(spark):
     assert toxicity.score(table(spark, ODD), machine).count() == len(ODD)
 
 
+def test_toxicity_learns_terms_that_matter_only_together():
+    # Made-up rows: exactly one of two words is toxic, so neither says anything alone.
+    rows = []
+    for i in range(1200):
+        found = set(RNG.integers(100, 2000, 20).tolist()) | ({1} if i % 2 else set()) | ({2} if i % 4 > 1 else set())
+        rows.append((np.array(sorted(found), np.uint32), int((1 in found) != (2 in found))))
+    machine = toxicity.fit(rows)
+    one, two, both, none = (float(machine.scores(np.array(x, np.uint32), np.zeros(len(x), int), 1)[0]) for x in ([1], [2], [1, 2], []))
+    assert min(one, two) > 0.8 and max(both, none) < 0.3
+
+
 @pytest.mark.parametrize("operator", [
     shingle_join.link_documents, passages.remove_repeated, line_dedup.remove_repeated_lines, language_id.keep_identified])
 def test_an_empty_table_gives_no_rows(spark, operator):
