@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from geoharbor.operators import access, clusters, groups
+from geoharbor.operators import access, clusters, groups, nearest
 
 
 def km(a, b):
@@ -43,6 +43,18 @@ def test_nearest_of_each_kind_near_the_date_line_and_a_pole(spark, places):
     assert min(found.values()) == 0
 
 
+def test_places_are_not_shuffled_with_each_candidate(spark, places, monkeypatch):
+    monkeypatch.setattr(nearest, "ALL_PAIRS", 1)    # search down several grids
+    monkeypatch.setattr(nearest, "PER_CELL", 1)
+    one = spark.createDataFrame([(*map(float, p), "c") for p in places], "lat double, lon double, city string")
+    two = spark.createDataFrame([(*map(float, p), "bank") for p in places[::3]], "lat double, lon double, amenity string")
+    near = access.distance_per_kind(one, two)
+    found = {(r.lat, r.lon): r.km for r in near.collect()}
+    want = km(places, places[::3]).min(1)
+    assert [found[tuple(p)] for p in places] == pytest.approx(list(want), abs=1e-6)
+    assert "hashpartitioning(lat" not in near._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("few", [clusters.FEW, 4])
 def test_centres_of_chains_and_crowds(spark, places, monkeypatch, few):
     monkeypatch.setattr(clusters, "FEW", few)    # 4 makes crowded cubes split
