@@ -23,6 +23,8 @@ from geoharbor.llm import wordhash as wh
 BUCKETS = 1 << 15
 SAMPLE = 4000
 UNKNOWN = "und"
+#: Texts are scored so many bytes at a time: each byte takes over a hundred bytes of memory.
+SLICE_BYTES = 1 << 18
 
 #: ASCII letters fold to lower case; other ASCII characters count as spaces.
 _FOLDED = np.arange(256, dtype=np.uint8)
@@ -70,8 +72,11 @@ class LanguageModel:
 
     def scores(self, buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Calibrated probability of each language for each text."""
-        sums = np.stack([np.concatenate([[0.0], np.cumsum(w[buckets], dtype=float)]) for w in self.weights.T], 1)
-        mean = (sums[bounds[1:]] - sums[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)[:, None]
+        total = np.empty((len(bounds) - 1, len(self.languages)))
+        for i, own in enumerate(self.weights.T):  # one language at a time, as running sums are as long as the texts
+            sums = np.concatenate([[0.0], np.cumsum(own[buckets], dtype=float)])
+            total[:, i] = sums[bounds[1:]] - sums[bounds[:-1]]
+        mean = total / np.maximum(np.diff(bounds), 1)[:, None]
         return softmax((mean + self.bias) * self.heat)
 
 
@@ -117,7 +122,7 @@ def train(docs: DataFrame, most: int = SAMPLE) -> LanguageModel | None:
     """Fit on at most ``most`` rows with a language that are not held out; None without any."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in wh.slices(batch, "text"):
+            for rows in wh.slices(batch, "text", SLICE_BYTES):
                 buckets, bounds = subwords(rows.column("text"))
                 own = [np.unique(buckets[a:b], return_counts=True) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -153,7 +158,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in wh.slices(batch, "text"):
+            for rows in wh.slices(batch, "text", SLICE_BYTES):
                 name, best, rejected = judge(rows.column("text"), shared.value)
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("held_out"), pa.array(name, pa.string()), pa.array(best), pa.array(rejected)],
                                                  names=["doc_id", "held_out", "lang_pred", "score", "rejected"])
@@ -174,7 +179,7 @@ def keep_identified(docs: DataFrame) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in wh.slices(batch, "text"):
+            for rows in wh.slices(batch, "text", SLICE_BYTES):
                 yield rows.filter(pa.array(~judge(rows.column("text"), shared.value)[2]))
 
     return docs.mapInArrow(keep, docs.schema)

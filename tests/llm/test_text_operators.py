@@ -3,6 +3,7 @@
 import base64
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -195,6 +196,18 @@ def test_language_of_held_out_texts(spark, sf001):
     assert all(r.lang_pred == "und" and r.score == 0 and r.rejected for r in odd.values())
 
 
+def test_language_scores_take_no_more_memory_for_more_languages():
+    peaks = []
+    for n in (2, 40):
+        model = language_id.LanguageModel([str(i) for i in range(n)], np.ones((language_id.BUCKETS, n), np.float32), np.zeros(n))
+        tracemalloc.start()
+        scores = model.scores(np.zeros(200_000, np.int32), np.array([0, 50_000, 200_000]))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert np.allclose(scores, 1 / n)
+    assert peaks[1] < 1.5 * peaks[0]
+
+
 def test_documents_in_a_known_language_stay_whatever_their_id(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     rejected = {r.doc_id for r in language_id.identify(docs, language_id.train(docs)).where("rejected").collect()}
