@@ -6,6 +6,10 @@ agree in all but so many parts. A set's signatures are the contents of its occup
 of these, one more than the parts that may differ are enough, taken in one common order.
 A set that occupies too few parts for this also signs with single shingles. So every pair
 above the threshold shares a signature, and the exact similarity is then checked.
+
+Similar sets also share at least 3/4 of the shingles of either. Before any signatures are made,
+shingles in a fixed part of the hash range are therefore counted over the corpus. A set of which
+too many occur nowhere else is similar to none and takes no further part.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,18 +28,24 @@ from geoharbor.llm.dealing import pack, unpack
 from geoharbor.llm.stored import input_parts, stored
 
 WORDS = 5
-#: Shingles seen in this many of at most SAMPLE documents count as common and sign last.
-#: This changes only the order of signatures, so only the work, never the result.
+#: Shingles seen in this many of at most SAMPLE documents count as common: they sign
+#: last and need no search in other sets. This changes only the work, never the result.
 SAMPLE, COMMON, BITS = 8000, 3, 24
 #: Sets that share a signature are paired up to this many; more are compared in blocks.
 SMALL = 4
 #: A block's shingles, counting this many more for every set, and so also its sets, are bounded.
 BLOCK, SET_COST = 1 << 16, 100
-#: Connected groups of this many sets are not compared with themselves again.
-SETTLED = 64
+#: Sets of longer lists are first compared by sketches, which count this much in a block.
+SKETCH_COST = 16
+#: This many connected sets of one list are not compared with each other again.
+SETTLED = 2048
 #: Up to this many (id, size) rows are sent to every task; more are joined by a shuffle.
 MOST_BROADCAST = 1_000_000
 RECORD = np.dtype([("signature", "<u4"), ("size", "<u4"), ("set", "<i8")])
+#: Shingles below this hash, 3/8 of all, are counted over the corpus. It must be more than the
+#: quarter that similar sets may lack, or no set is ruled out.
+COUNTED = np.uint64(3 << 61)
+SEEN = np.dtype([("shingle", "<u4"), ("set", "<i8")])
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -59,6 +70,23 @@ def set_id(shingles: np.ndarray) -> int:
     return int(wh.mix(wh.mix(shingles ^ wh.BASE).sum(keepdims=True))[0].astype(np.int64))
 
 
+def counted(shingles: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles of a set to look for in others, and how many of them a similar set has at
+    least. ``common`` marks shingles that count as found without a search."""
+    own = int(np.searchsorted(shingles, COUNTED))
+    rare = shingles[:own][~common[:own]]
+    return rare, len(rare) - len(shingles) // 4
+
+
+def found_elsewhere(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets with shingles that another set has too, and the number of these."""
+    records = records[np.argsort(records["shingle"])]
+    shingle, sets = records["shingle"], records["set"]
+    first = np.flatnonzero(np.concatenate([[True], shingle[1:] != shingle[:-1]]))
+    several = np.minimum.reduceat(sets, first) != np.maximum.reduceat(sets, first)
+    return np.unique(sets[np.repeat(several, np.diff(np.append(first, len(sets))))], return_counts=True)
+
+
 def signatures(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     """All signatures of a set; ``common`` marks its shingles that sign last."""
     n = len(shingles)
@@ -150,13 +178,61 @@ def link_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(sets[moved]), pa.array(sets[root[moved]])], names=["a", "b"])
 
 
-def open_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sets of each block that may be similar to one they are not yet connected with."""
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on them, four to eight per shingle.
+
+    Shingles that two sets share cancel out, so the sketches of two sets differ in no more
+    bits than the sets differ in shingles.
+    """
+    bits = 4 * max(64, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(16)).astype(np.int64) & (bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def halved(sketches: np.ndarray) -> np.ndarray:
+    """The sketches that the same sets have with half as many bits."""
+    middle = sketches.shape[-1] // 2
+    return sketches[..., :middle] ^ sketches[..., middle:]
+
+
+def near_pairs(sets: np.ndarray, size: np.ndarray, root: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Pairs with different roots that may be similar by their sizes and sketches."""
+    order = np.argsort(size, kind="stable")
+    sets, size, root = sets[order], size[order], root[order]
+    width = np.array([len(sketches[i]) for i in order])
+    end = np.searchsorted(size, 4 * size // 3, "right")
+    out = [np.zeros((0, 2), np.int64)]
+    for wide in np.unique(width).tolist():
+        low, high = np.searchsorted(width, [wide, wide + 1]).tolist()
+        above = int(np.searchsorted(width, 2 * wide, "right"))
+        own = np.frombuffer(b"".join(sketches[i] for i in order[low:high]), np.uint64).reshape(high - low, -1)
+        if above > high and width[high] == 2 * wide:
+            more = np.frombuffer(b"".join(sketches[i] for i in order[high:above]), np.uint64).reshape(above - high, -1)
+            own = np.concatenate([own, halved(more)])
+        for i in range(low, high):
+            other = i + 1 + np.flatnonzero(root[i + 1:end[i]] != root[i])
+            if len(other):
+                differ = np.bitwise_count(own[other - low] ^ own[i - low]).sum(1, dtype=np.int64)
+                other = other[7 * differ <= size[i] + size[other]]
+                out.append(np.stack([np.full(len(other), sets[i]), sets[other]], 1))
+    return np.sort(np.concatenate(out), 1)
+
+
+def near_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``near_pairs`` of each block."""
     for rows in blocks_of(batches):
-        root, size = rows.column("root").to_numpy(), rows.column("n").to_numpy()
-        near = similar([long(x) for x in rows.column("shingles").to_pylist()], size)
-        keep = pa.array((near & (root[:, None] != root)).any(1))
-        yield from rows.select(["block", "set"]).filter(keep).to_batches()
+        found = near_pairs(*(rows.column(c).to_numpy() for c in ("set", "n", "root")), rows.column("sketch").to_pylist())
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, found.T)), names=["a", "b"])
+
+
+def near_by_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of the given pairs that may be similar by their sketches."""
+    for batch in batches:
+        good = []
+        for a, b, sizes in zip(*(batch.column(c).to_pylist() for c in ("left", "right", "sizes"))):
+            a, b = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+            good.append(7 * int(np.bitwise_count(a ^ (halved(b) if len(b) > len(a) else b)).sum()) <= sizes)
+        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
 def groups_of(records: np.ndarray) -> list[np.ndarray]:
@@ -191,16 +267,7 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     own = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
     parts = input_parts(docs)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in wh.slices(batch, "text"):
-                sets = shingle_sets(rows.column("text"))
-                yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(set_id, sets), pa.int64())],
-                    names=["id", "n", "set"])
-
-    table = stored(own.mapInArrow(describe, "id long, n long, set long"), "shingle_sets")
-    rate = min(1.0, SAMPLE / max(1, table.count()))
+    rate = min(1.0, SAMPLE / max(1, own.count()))
 
     def tops(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -214,64 +281,103 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     marks[often.column("top").to_numpy()] = True
     shared = spark.sparkContext.broadcast(np.packbits(marks))
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            for rows in wh.slices(batch, "text"):
+                sets = shingle_sets(rows.column("text"))
+                least = [counted(x, marks[x >> np.uint64(64 - BITS)])[1] for x in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id"), pa.array([len(x) for x in sets], pa.int64()), pa.array(map(set_id, sets), pa.int64()), pa.array(least, pa.int64())],
+                    names=["id", "n", "set", "least"])
+
+    table = stored(own.mapInArrow(describe, "id long, n long, set long, least long"), "shingle_sets")
+    bearer = table.where("n > 0").groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n"), F.min("least").alias("least"))
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, done = np.unpackbits(shared.value).astype(bool), set()
         for batch in batches:
             for rows in wh.slices(batch, "text", 2 << 20):
-                found, sizes, ids = [], [], []
+                found, ids = [np.zeros(0, np.uint64)], [0]
                 for x in shingle_sets(rows.column("text")):
-                    if len(x) and (name := set_id(x)) not in done:  # copies sign once per task
+                    if len(x) and (name := set_id(x)) not in done:  # copies count once per task
                         done.add(name)
-                        found.append(signatures(x, marks[x >> np.uint64(64 - BITS)]))
-                        sizes.append(len(x))
+                        found.append(counted(x, marks[x >> np.uint64(64 - BITS)])[0])
                         ids.append(name)
-                if not found:
-                    continue
+                every = np.concatenate(found)
+                records = np.empty(len(every), SEEN)
+                records["shingle"], records["set"] = every >> np.uint64(32), np.repeat(np.array(ids, np.int64), [len(x) for x in found])
+                part, packed = pack((every & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts, records)
+                yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(packed, pa.binary())], names=["part", "records"])
+
+    def count(group: pa.Table) -> pa.Table:
+        return pa.table(list(found_elsewhere(unpack(group.column("records"), SEEN))), names=["set", "found"])
+
+    seen = own.mapInArrow(show, "part int, records binary").groupBy("part").applyInArrow(count, "set long, found long")
+    seen = seen.groupBy("set").agg(F.sum("found").alias("found"))
+    open_to_others = bearer.join(seen, "set", "left").where("coalesce(found, 0) >= least").select("set", "id", "n")
+    bearer = stored(open_to_others, "set_bearers")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in wh.slices(batch, "text"):
+                sets = shingle_sets(rows.column("text"))
+                own = pa.array(map(set_id, sets), pa.int64())  # ids may repeat with other texts
+                yield pa.RecordBatch.from_arrays([*map(rows.column, ("set", "n")), pa.array(map(short, sets), pa.binary())],
+                                                 names=["set", "n", "shingles"]).filter(pc.equal(own, rows.column("set")))
+
+    needed = F.broadcast(bearer) if bearer.count() <= MOST_BROADCAST else bearer
+    contents = stored(own.join(needed, "id").select("set", "n", "text").mapInArrow(gather, "set long, n long, shingles binary"), "set_contents")
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks = np.unpackbits(shared.value).astype(bool)
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                rows = batch.slice(at, 1000)
+                sets = [long(x) for x in rows.column("shingles").to_pylist()]
+                found = [signatures(x, marks[x >> np.uint64(64 - BITS)]) for x in sets]
                 every, count = np.concatenate(found), [len(x) for x in found]
                 records = np.empty(len(every), RECORD)
                 records["signature"] = every >> np.uint64(32)
-                records["size"], records["set"] = np.repeat(sizes, count), np.repeat(np.array(ids, np.int64), count)
+                records["size"], records["set"] = (np.repeat(rows.column(c).to_numpy(), count) for c in ("n", "set"))
                 part, packed = pack((every & np.uint64(0xFFFFFFFF)).astype(np.int64) % parts, records)
                 yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(packed, pa.binary())], names=["part", "records"])
 
     def match(group: pa.Table) -> pa.Table:
         return pa.table({"sets": pa.array(groups_of(unpack(group.column("records"), RECORD)), pa.list_(pa.int64()))})
 
-    dealt = own.mapInArrow(sign, "part int, records binary")
+    dealt = contents.mapInArrow(sign, "part int, records binary")
     groups = stored(dealt.groupBy("part").applyInArrow(match, "sets array<long>"), "shared_signatures")
 
-    bearer = stored(table.groupBy("set").agg(F.min("id").alias("id"), F.min("n").alias("n")), "set_bearers")
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fine = [sketch(long(x)) for x in batch.column("shingles").to_pylist()]
+            both = [pa.array([x.tobytes() for x in some], pa.binary()) for some in (fine, [halved(halved(x)) for x in fine])]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, ("set", "n")), *both], names=["set", "n", "fine", "sketch"])
 
-    def shingled(chosen: DataFrame, share: int) -> DataFrame:
-        """``set``, ``n`` and the first 1 / ``share`` of the hash range of each chosen set."""
-        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for rows in wh.slices(batch, "text"):
-                    sets = [short(x[:np.searchsorted(x, np.uint64(2**64 // share))] if share > 1 else x) for x in shingle_sets(rows.column("text"))]
-                    yield pa.RecordBatch.from_arrays([*map(rows.column, ("set", "n")), pa.array(sets, pa.binary())], names=["set", "n", "shingles"])
+    sketches = stored(contents.mapInArrow(draw, "set long, n long, fine binary, sketch binary"), "set_sketches")
 
-        needed = stored(bearer.join(chosen.distinct(), "set"), "compared_sets")
-        if needed.count() <= MOST_BROADCAST:
-            needed = F.broadcast(needed)
-        return own.join(needed, "id").select("set", "n", "text").mapInArrow(gather, "set long, n long, shingles binary")
+    def sides(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+        """The pairs with ``column`` of both sets as ``left`` and ``right``, and their summed ``sizes``."""
+        left = sets.select(F.col("set").alias("a"), F.col("n").alias("m"), F.col(column).alias("left"))
+        right = sets.select(F.col("set").alias("b"), "n", F.col(column).alias("right"))
+        return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right", (F.col("m") + F.col("n")).alias("sizes"))
 
-    def compared(pairs: DataFrame, share: int) -> DataFrame:
-        """The pairs that may still be similar after comparing 1 / ``share`` of the hashes."""
+    def compared(pairs: DataFrame) -> DataFrame:
+        """The similar ones of the pairs. Only those with similar sketches are compared in full."""
         def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, len(batch), 200):
                     part = batch.slice(at, 200)
-                    sides = zip(*(part.column(c).to_pylist() for c in ("left", "right", "m", "n")))
-                    good = [may_be_similar(long(a), long(b), m + n) for a, b, m, n in sides]
+                    both = zip(*(part.column(c).to_pylist() for c in ("left", "right", "sizes")))
+                    good = [may_be_similar(long(a), long(b), sizes) for a, b, sizes in both]
                     yield part.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
-        sets = shingled(pairs.select(F.explode(F.array("a", "b")).alias("set")), share)
-        left = sets.select(F.col("set").alias("a"), F.col("n").alias("m"), F.col("shingles").alias("left"))
-        right = sets.select(F.col("set").alias("b"), "n", F.col("shingles").alias("right"))
-        return stored(pairs.join(left, "a").join(right, "b").mapInArrow(check, "a long, b long"), "similar_sets")
+        near = stored(sides(pairs.distinct(), sketches, "fine").mapInArrow(near_by_sketch, "a long, b long"), "candidate_pairs")
+        return stored(sides(near, contents, "shingles").mapInArrow(check, "a long, b long"), "similar_sets")
 
     pairs = groups.where(F.size("sets") == 2).select(F.col("sets")[0].alias("a"), F.col("sets")[1].alias("b"))
-    links = compared(compared(stored(pairs.distinct(), "candidate_pairs"), 4), 1)
+    links = compared(pairs)
 
     # Longer lists overlap a lot. Each set gets one home, the longest list that it is in, and
     # homes are cut into blocks of bounded size, whose sets are compared with each other at once.
@@ -281,7 +387,6 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     homes = stored(homes.join(bearer.select("set", "n"), "set"), "homes")
     cuts = homes.groupBy("home").agg(F.ceil(F.sum(F.col("n") + SET_COST) / BLOCK).alias("cuts"))
     homes = stored(homes.join(cuts, "home").select("set", "home", "cuts"), "homes")
-    contents = stored(shingled(homes.select("set"), 1), "listed_sets")
 
     def within(blocks: DataFrame) -> DataFrame:
         rows = blocks.join(contents, "set").repartition("block").sortWithinPartitions("block")
@@ -294,29 +399,22 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
     links = links.union(within(homes.select("set", block(1).alias("block"))))
     links = links.union(within(homes.where("cuts > 1").select("set", block(2).alias("block"))))
 
-    # What is left are lists whose sets are not all connected. Their blocks are compared with
-    # each other, except those that belong to one large connected group. A quarter of the hashes
-    # leaves few sets to compare in full.
-    places = homes.join(connected(links), F.col("set") == F.col("node"), "left").select(
-        "set", block(1).alias("cut"), F.coalesce("component", "set").alias("root"))
-    places = stored(places, "places")
-    settled = places.groupBy("root").count().where(F.col("count") >= SETTLED).select("root", F.col("root").alias("settled"))
-    places = places.join(settled, "root", "left").withColumn("block", F.xxhash64("cut", "settled"))
-    places = stored(places.join(bearer.select("set", "n"), "set"), "places")
-    inside = lists.join(places, "set")
+    # What is left are lists whose sets are not all connected. Their sketches are compared, in
+    # blocks of bounded size, and the few pairs that may be similar by them in full.
+    places = bearer.select("set").join(connected(links), F.col("set") == F.col("node"), "left").select("set", F.coalesce("component", "set").alias("root"))
+    inside = stored(lists.join(places, "set"), "places")
     split = inside.groupBy("list").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("list")
-    inside = stored(inside.join(split, "list").select("list", "block", "cut", "settled").distinct(), "open_blocks")
-    other = inside.select("list", *(F.col(c).alias(f"other_{c}") for c in ("block", "cut", "settled")))
-    across = inside.join(other, "list").where("block < other_block and cut <> other_cut and coalesce(settled <> other_settled, true)")
-    across = stored(across.select("block", "other_block").distinct(), "block_pairs")
-    # Only sets of a fitting size go along: none is similar to one of less than 3/4 its size.
-    sizes = places.groupBy("block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    both = across.union(across.select("other_block", "block")).join(sizes.withColumnRenamed("block", "other_block"), "other_block")
-    both = both.join(places, "block").where("4 * n >= 3 * least and 3 * n <= 4 * most").select(
-        F.xxhash64(F.least("block", "other_block"), F.greatest("block", "other_block")).alias("block"), "set", "root")
-    quarter = stored(shingled(homes.select("set"), 4), "listed_quarters")
-    both = both.join(quarter, "set").repartition("block").sortWithinPartitions("block")
-    links = links.union(within(stored(both.mapInArrow(open_sets, "block long, set long"), "open_sets")))
+    settled = inside.groupBy("list", "root").count().where(F.col("count") >= SETTLED).select("list", "root", F.col("root").alias("settled"))
+    inside = inside.join(split, "list").join(settled, ["list", "root"], "left")
+    cut = F.pmod(F.xxhash64("set"), F.ceil(F.col("length") * SKETCH_COST / BLOCK))
+    inside = stored(inside.select("list", "set", "root", "settled", F.xxhash64("settled", cut).alias("cut")), "open_lists")
+    one = inside.select("list", "cut", "settled").distinct()
+    two = one.select("list", F.col("cut").alias("other"), F.col("settled").alias("other_settled"))
+    both = one.join(two, "list").where("coalesce(settled <> other_settled, true)").select(
+        "list", "cut", F.xxhash64("list", F.least("cut", "other"), F.greatest("cut", "other")).alias("block"))
+    rows = inside.join(both, ["list", "cut"]).join(sketches, "set").select("block", "set", "n", "root", "sketch")
+    near = rows.repartition("block").sortWithinPartitions("block").mapInArrow(near_in_blocks, "a long, b long")
+    links = links.union(compared(near))
 
     named = table.join(connected(links), F.col("set") == F.col("node"), "left").select("id", "n", F.coalesce("component", "set").alias("root"))
     least = named.where("n > 0").groupBy("root").agg(F.min("id").alias("component_id"))

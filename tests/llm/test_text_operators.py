@@ -128,6 +128,35 @@ def test_shingle_join_finds_every_similar_pair(spark, monkeypatch, groups, copie
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), r) for s, r in zip(sets, root)]
 
 
+def test_sketches_rule_out_no_similar_sets_and_most_others():
+    near, far = [], []
+    for n in (5, 60, 300, 2000):
+        whole = RNG.integers(0, 2**63, 2 * n).astype(np.uint64) << np.uint64(1)
+        # n of n + n // 3 shingles are shared, or only half of each set
+        for out, other in (near, whole[:n + n // 3]), (far, whole[n // 2:n // 2 + n]):
+            sets = [np.sort(whole[:n]), np.sort(other)]
+            assert shingle_join.may_be_similar(*sets, sum(map(len, sets))) == (out is near)
+            drawn = [shingle_join.halved(shingle_join.halved(shingle_join.sketch(x))).tobytes() for x in sets]
+            pairs = shingle_join.near_pairs(np.array([7, 3]), np.array([len(x) for x in sets]), np.array([7, 3]), drawn)
+            out.append(pairs.tolist())
+    assert near == [[[3, 7]]] * 4 and far[1:] == [[]] * 3
+
+
+def test_sets_with_shingles_of_their_own_are_ruled_out():
+    common = np.zeros(400, bool)
+    one = np.sort(RNG.integers(0, 2**63, 400).astype(np.uint64) << np.uint64(1))
+    near, far = np.sort(np.append(one[:390], one[:10] + np.uint64(2))), np.sort(one ^ np.uint64(2**40))
+    far[:5] = one[:5]
+    records, least = [], {}
+    for name, x in enumerate((one, near, far)):
+        rare, least[name] = shingle_join.counted(x, common)
+        part = np.zeros(len(rare), shingle_join.SEEN)
+        part["shingle"], part["set"] = rare >> np.uint64(32), name
+        records.append(part)
+    found = dict(zip(*(x.tolist() for x in shingle_join.found_elsewhere(np.concatenate(records)))))
+    assert [found.get(name, 0) >= least[name] for name in least] == [True, True, False]
+
+
 def test_fuzzy_lines_keep_their_first_occurrence(spark):
     line, other = text(40), text(30)
     near = " ".join([*line.split(" ")[:-1], "changed"])
